@@ -28,12 +28,16 @@ site-to-site and block-to-site searches.
 
 from __future__ import annotations
 
+import logging
 import math
+import time
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Safety margin on the "closer than h" test, far above floating-point error.
 _MARGIN = 1.0 - 1e-9
 
@@ -96,7 +100,13 @@ def time_nearest_candidates(entries: DataFrame, keys: list[str], k_max: int, mon
     tie, mult`` and payload columns; one entry per site and month. ``month_bounds``
     has a subset of ``keys`` plus ``q_min, q_max``: the query months to cover.
     Returns the entries repeated per query month ``q_month`` in which they are
-    among the site's ``k_max`` nearest draws in time (ties by ``tie``).
+    among the site's ``k_max`` nearest draws in time (ties by ``tie``), with
+    ``gap_k``: the month gap of the site's ``k_max``-th nearest draw (null when
+    the site has fewer draws).
+
+    An entry can only be among the k nearest for query months strictly between
+    the months of the entries k places before and after it, so each entry is
+    expanded over that bounded range only.
     """
     site = [*keys, "e_lon", "e_lat"]
     w = Window.partitionBy(*site).orderBy("e_month")
@@ -111,9 +121,32 @@ def time_nearest_candidates(entries: DataFrame, keys: list[str], k_max: int, mon
     e = e.withColumn(
         "q_month", F.explode(F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<int>")))
     ).drop("_lo", "_hi", "q_min", "q_max")
-    wq = Window.partitionBy(*site, "q_month").orderBy(F.abs(F.col("q_month") - F.col("e_month")), "tie")
-    before = F.coalesce(F.sum("mult").over(wq.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return e.withColumn("_before", before).where(F.col("_before") < F.lit(k_max)).drop("_before")
+    gap = F.abs(F.col("q_month") - F.col("e_month"))
+    wq = Window.partitionBy(*site, "q_month").orderBy(gap, "tie")
+    cum = F.sum("mult").over(wq.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    wk = Window.partitionBy(*site, "q_month")
+    return (
+        e.withColumn("_cum", cum)
+        .where(F.col("_cum") - F.col("mult") < F.lit(k_max))
+        .withColumn("gap_k", F.min(F.when(F.col("_cum") >= F.lit(k_max), gap)).over(wk))
+        .drop("_cum")
+    )
+
+
+def materialize(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` to the shared checkpoint folder and count it.
+
+    The checkpoint cuts the lineage, so later plans stay short and a lost
+    executor does not recompute the steps behind it.
+    """
+    df = df.checkpoint(eager=True)
+    return df, df.count()
+
+
+def _broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
+    """Materialize ``df`` and mark it for broadcast when it has at most ``max_rows`` rows."""
+    df, n = materialize(df)
+    return (F.broadcast(df) if n <= max_rows else df), n
 
 
 def knn_site_time(
@@ -124,80 +157,148 @@ def knn_site_time(
     bag_cols: list[str],
     query_cols: list[str],
     k_max: int,
-    h0: float | None = None,
-    max_rounds: int = 16,
-    storage: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    anchors: int = 3,
+    partitions: int | None = None,
+    broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Exact kNN of query points among site-month entries, per group and bag.
 
     ``queries``: ``group_cols + query_cols`` plus ``q_lon, q_lat, q_month`` (int),
     ``c`` (time scale, double, > 0) and ``k`` (int, at most ``k_max``); one row
-    per query.
+    per query; any other columns are carried along.
     ``entries``: ``group_cols + bag_cols`` plus ``e_lon, e_lat, e_month`` (int),
     ``tie`` (orderable, unique per group and bag), ``mult`` (int >= 1) and any
     payload columns; at most one entry per site and month within a bag.
 
+    Two passes, both exact:
+
+    1. Bound: each (query, bag) looks only at the candidates of its
+       ``anchors`` nearest sites; their k-th smallest squared distance ``U2``
+       bounds the true k-th distance from above (null when they hold fewer
+       than k draws).
+    2. Search: each (query, bag) probes the 3 x 3 cells of the grid level
+       whose cell size exceeds sqrt(U2), which holds every site within that
+       distance, and keeps the candidates with d2 <= U2; the k nearest of
+       those (ties by ``tie``) are the answer. Without a bound it probes the
+       coarsest level, which holds every site.
+
+    The query table is hash-partitioned once on ``group_cols + query_cols``.
+    Candidate and pair tables are broadcast when their counted size is at
+    most ``broadcast_rows``; otherwise they are joined by shuffle. With
+    broadcasts, the bound, the search and later per-query aggregations run
+    without any further shuffle.
+
     Returns one row per (query, bag, neighbour entry) with the query columns,
     entry columns, ``d2`` (squared distance), ``distance``, ``before`` (draws of
     nearer entries) and ``take`` (how many of this entry's ``mult`` draws fill
     neighbour places). Ranks ``before + 1 .. before + take`` belong to it.
     """
     spark = queries.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *bag_cols]
     qkey = [*group_cols, *query_cols, *bag_cols]
+    site = ["e_lon", "e_lat"]
 
     bounds = queries.groupBy(*group_cols).agg(F.min("q_month").alias("q_min"), F.max("q_month").alias("q_max"))
-    cands = time_nearest_candidates(entries, keys, k_max, bounds)
+    cands, n_cands = _broadcast_if_small(time_nearest_candidates(entries, keys, k_max, bounds), broadcast_rows)
 
-    sites = entries.select(*group_cols, "e_lon", "e_lat").distinct()
-    # One row per group and bag: bounded by the number of groups times the number of bags.
-    bag_keys = entries.select(*keys).distinct()
-    todo = queries.join(F.broadcast(bag_keys), group_cols) if group_cols else queries.crossJoin(F.broadcast(bag_keys))
+    sites, _ = materialize(entries.select(*group_cols, *site).distinct())
+    locs = queries.select(*group_cols, "q_lon", "q_lat").distinct()
+    spacing, diameter = _scalar_stats(sites, locs, group_cols)
+    h0 = spacing / 4.0
+    top = max(0, math.ceil(math.log2(max(2.0 * diameter + 1.0, h0) / h0))) + 1
 
-    locs0 = queries.select(*group_cols, "q_lon", "q_lat").distinct()
-    h_init, diameter = _scalar_stats(sites, locs0, group_cols)
-    h = h0 or h_init
+    # Anchor sites: the nearest few sites of every query location, one row per location.
+    anchor_rows = knn_planar(locs, sites, group_cols=group_cols, query_cols=[], k=anchors, tie_cols=site)
+    anchor_cols = []
+    for a in range(1, anchors + 1):
+        anchor_cols += [
+            F.max(F.when(F.col("rank") == a, F.col("e_lon"))).alias(f"_a{a}_lon"),
+            F.max(F.when(F.col("rank") == a, F.col("e_lat"))).alias(f"_a{a}_lat"),
+        ]
+    anchor_sites = anchor_rows.groupBy(*group_cols, "q_lon", "q_lat").agg(*anchor_cols)
+    anchor_sites, _ = _broadcast_if_small(anchor_sites, broadcast_rows)
+    gaps = cands.select(*keys, *site, "q_month", "gap_k").distinct()
+    gaps, _ = _broadcast_if_small(gaps, broadcast_rows)
 
-    outputs = []
-    for round_no in range(max_rounds):
-        final = h > diameter * (1.0 + 1e-9) or round_no == max_rounds - 1
-        locs = todo.select(*group_cols, "q_lon", "q_lat").distinct()
-        pairs = _cell_pairs(locs, sites, group_cols, h if not final else max(h, diameter * 2.0 + 1.0), final)
-        joined = (
-            todo.join(pairs, [*group_cols, "q_lon", "q_lat"])
-            .join(cands, [*keys, "e_lon", "e_lat", "q_month"])
-        )
+    # One row per group and bag: bounded by the number of groups times the number of bags.
+    bag_keys = F.broadcast(entries.select(*keys).distinct())
+    base = queries.repartition(n_parts, *group_cols, *query_cols)
+    todo = base.join(bag_keys, group_cols) if group_cols else base.crossJoin(bag_keys)
+
+    def dist2(df: DataFrame) -> DataFrame:
         dt = F.col("c") * (F.col("q_month") - F.col("e_month")).cast("double")
-        joined = joined.withColumn("d2", F.col("_ds2") + dt * dt).drop("_ds2")
-        if not final:
-            joined = joined.where(F.col("d2") < F.lit(h * h * _MARGIN))
-        w_all = Window.partitionBy(*qkey)
-        w_ord = Window.partitionBy(*qkey).orderBy("d2", "tie")
-        ranked = (
-            joined.withColumn("_total", F.sum("mult").over(w_all))
-            .withColumn("before", F.coalesce(F.sum("mult").over(w_ord.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("int"))
-            .withColumn("_settled", F.lit(final) | (F.col("_total") >= F.col("k")))
-        )
-        ranked = ranked.persist(storage)
-        done = (
-            ranked.where(F.col("_settled") & (F.col("before") < F.col("k")))
-            .withColumn("take", F.least(F.col("mult"), F.col("k") - F.col("before")).cast("int"))
-            .withColumn("distance", F.sqrt("d2"))
-            .drop("_total", "_settled")
+        dx = F.col("q_lon") - F.col("e_lon")
+        dy = F.col("q_lat") - F.col("e_lat")
+        return df.withColumn("_ds2", dx * dx + dy * dy).withColumn("d2", F.col("_ds2") + dt * dt)
+
+    # Pass 1: an anchor site whose k-th draw in time is g months away bounds
+    # the k-th distance by sqrt(ds^2 + (c * g)^2).
+    bounded = todo.join(anchor_sites, [*group_cols, "q_lon", "q_lat"], "left")
+    site_bounds = []
+    for a in range(1, anchors + 1):
+        g = gaps.select(
+            *keys, F.col("e_lon").alias(f"_a{a}_lon"), F.col("e_lat").alias(f"_a{a}_lat"), "q_month",
+            F.col("gap_k").alias(f"_g{a}"),
         )
-        outputs.append(done)
-        if final:
-            break
-        settled = ranked.where(F.col("_settled")).select(*qkey).distinct()
-        todo = todo.join(settled, qkey, "left_anti").checkpoint(eager=True)
-        if todo.isEmpty():
-            break
-        h *= 2.0
+        bounded = bounded.join(g, [*keys, f"_a{a}_lon", f"_a{a}_lat", "q_month"], "left")
+        dx = F.col("q_lon") - F.col(f"_a{a}_lon")
+        dy = F.col("q_lat") - F.col(f"_a{a}_lat")
+        dt = F.col("c") * F.col(f"_g{a}").cast("double")
+        site_bounds.append(dx * dx + dy * dy + dt * dt)
+    bounded = bounded.withColumn("_u2", F.least(*site_bounds) if len(site_bounds) > 1 else site_bounds[0])
+    bounded = bounded.drop(*[c for a in range(1, anchors + 1) for c in (f"_a{a}_lon", f"_a{a}_lat", f"_g{a}")])
 
-    result = outputs[0]
-    for o in outputs[1:]:
-        result = result.unionByName(o)
-    return result
+    # The bound table feeds both the pair list and the search: keep it.
+    bounded = bounded.persist(StorageLevel.MEMORY_AND_DISK)
+    if log.isEnabledFor(logging.DEBUG):
+        t = time.time()
+        log.debug("knn bound: %d query-bags (%.1fs)", bounded.count(), time.time() - t)
+
+    # Pass 2: probe the grid level whose cell is larger than the bound.
+    u = F.sqrt(F.col("_u2")) * F.lit(1.0 + 1e-9)
+    level = F.when(F.col("_u2").isNull(), F.lit(top)).otherwise(
+        F.least(F.lit(top), F.greatest(F.lit(0), (F.floor(F.log2(u / F.lit(h0))) + F.lit(1)).cast("int")))
+    )
+    bounded = bounded.withColumn("_level", level.cast("int"))
+    loc_levels = bounded.select(*group_cols, "q_lon", "q_lat", "_level").distinct()
+    cell = F.pow(F.lit(2.0), F.col("_level")) * F.lit(h0)
+    offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    loc_cells = (
+        loc_levels.withColumn("_dx", F.explode(offsets))
+        .withColumn("_dy", F.explode(offsets))
+        .withColumn("_cx", F.floor(F.col("q_lon") / cell) + F.col("_dx"))
+        .withColumn("_cy", F.floor(F.col("q_lat") / cell) + F.col("_dy"))
+        .drop("_dx", "_dy")
+    )
+    site_levels = (
+        sites.crossJoin(F.broadcast(spark.range(0, top + 1).select(F.col("id").cast("int").alias("_level"))))
+        .withColumn("_cx", F.floor(F.col("e_lon") / cell))
+        .withColumn("_cy", F.floor(F.col("e_lat") / cell))
+    )
+    pairs = loc_cells.join(site_levels, [*group_cols, "_level", "_cx", "_cy"]).drop("_cx", "_cy")
+    pairs, _ = _broadcast_if_small(pairs, broadcast_rows)
+
+    near = bounded.join(pairs, [*group_cols, "q_lon", "q_lat", "_level"])
+    dx = F.col("q_lon") - F.col("e_lon")
+    dy = F.col("q_lat") - F.col("e_lat")
+    near = near.where(F.col("_u2").isNull() | (dx * dx + dy * dy <= F.col("_u2")))
+    found = dist2(near.join(cands, [*keys, *site, "q_month"]))
+    within = F.col("_u2").isNull() | (F.col("d2") <= F.col("_u2"))
+    if log.isEnabledFor(logging.DEBUG):
+        t = time.time()
+        log.debug("knn pairs=%d joined=%d within=%d levels=%s (%.1fs)", pairs.count(), found.count(),
+                  found.where(within).count(), bounded.groupBy("_level").count().orderBy("_level").collect(), time.time() - t)
+    found = found.where(within)
+    w_ord = Window.partitionBy(*qkey).orderBy("d2", "tie")
+    before = F.coalesce(F.sum("mult").over(w_ord.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("int")
+    return (
+        found.withColumn("before", before)
+        .where(F.col("before") < F.col("k"))
+        .withColumn("take", F.least(F.col("mult"), F.col("k") - F.col("before")).cast("int"))
+        .withColumn("distance", F.sqrt("d2"))
+        .drop("_ds2", "_u2", "_level", "gap_k")
+    )
 
 
 def knn_planar(
@@ -219,7 +320,7 @@ def knn_planar(
     is skipped (a site is not its own neighbour). Returns one row per
     (query, neighbour) with ``rank`` from 1 and ``distance``.
     """
-    qkey = [*group_cols, *query_cols]
+    qkey = [*group_cols, *query_cols, *[c for c in ("q_lon", "q_lat") if c not in query_cols]]
     sites = points
     todo = queries
     h_init, diameter = _scalar_stats(points.select(*group_cols, "e_lon", "e_lat"), queries, group_cols)

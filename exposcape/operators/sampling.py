@@ -96,12 +96,14 @@ def bootstrap_draws(
     plan: DataFrame,
     seed: int = DEFAULT_SEED,
     group: str = "pollutant",
+    carry: list[str] | tuple[str, ...] = (),
 ) -> DataFrame:
     """Draw indexes for every (group, fold, bag).
 
     ``plan`` has one row per group and fold with columns ``group``, ``fold``
     (``-1`` when not cross-validating), ``n`` (population size), ``bags`` and
-    ``alpha``. Returns ``group, fold, bag, draw, idx`` with
+    ``alpha`` (plus ``carry`` columns passed through). Returns
+    ``group, fold, bag, draw, idx`` and ``carry`` with
     ``idx = H(seed, group, fold, bag, draw) mod n`` for draw in 0..floor(n*alpha)-1.
     The plan is tiny (groups x folds rows); the draws come from a distributed
     range whose length is the largest bag size.
@@ -109,7 +111,7 @@ def bootstrap_draws(
     bags = (
         plan.withColumn("n_draws", F.floor(F.col("n") * F.col("alpha")).cast("bigint"))
         .withColumn("bag", F.explode(F.sequence(F.lit(0), F.col("bags") - F.lit(1))))
-        .select(group, "fold", "bag", "n", "n_draws")
+        .select(group, "fold", "bag", "n", "n_draws", *carry)
     )
     max_draws = bags.agg(F.max("n_draws")).first()[0] or 0
     draws = spark.range(0, int(max_draws)).withColumnRenamed("id", "draw")
@@ -119,5 +121,7 @@ def bootstrap_draws(
             "idx",
             F.pmod(seeded_hash(F.lit(seed), F.col(group), F.col("fold"), F.col("bag"), F.col("draw")), F.col("n")),
         )
-        .select(group, F.col("fold").cast("int").alias("fold"), F.col("bag").cast("int").alias("bag"), "draw", "idx")
+        .select(
+            group, F.col("fold").cast("int").alias("fold"), F.col("bag").cast("int").alias("bag"), "draw", "idx", *carry
+        )
     )

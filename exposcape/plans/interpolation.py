@@ -118,14 +118,20 @@ def neighbor_search(
 ) -> DataFrame:
     """Run the exact space-time kNN for query rows with longitude, latitude, month_idx,
     time_scale and neighbors columns."""
-    q = (
-        queries.withColumn("q_lon", F.col("longitude"))
-        .withColumn("q_lat", F.col("latitude"))
-        .withColumn("q_month", F.col("month_idx").cast("int"))
-        .withColumn("c", F.col("time_scale").cast("double"))
-        .withColumn("k", F.col("neighbors").cast("int"))
-    )
-    return knn.knn_site_time(q, entries, group_cols=group_cols, bag_cols=bag_cols, query_cols=query_cols, k_max=k_max)
+    names = {"longitude": "q_lon", "latitude": "q_lat", "month_idx": "q_month", "time_scale": "c", "neighbors": "k"}
+    q = queries.withColumns(
+        {
+            "longitude": F.col("longitude").cast("double"),
+            "latitude": F.col("latitude").cast("double"),
+            "month_idx": F.col("month_idx").cast("int"),
+            "time_scale": F.col("time_scale").cast("double"),
+            "neighbors": F.col("neighbors").cast("int"),
+        }
+    ).withColumnsRenamed(names)
+    back = {v: k for k, v in names.items()}
+    qc = [names.get(c, c) for c in query_cols]
+    out = knn.knn_site_time(q, entries, group_cols=group_cols, bag_cols=bag_cols, query_cols=qc, k_max=k_max)
+    return out.withColumnsRenamed(back)
 
 
 def max_neighbors(settings: DataFrame) -> int:
@@ -140,7 +146,7 @@ def bagged_neighbors(spark: SparkSession, base_dir: str, pollutants: list[str] |
     settings = settings if settings is not None else usable_settings(tables.model_settings(spark, base_dir), pollutants)
     monthly = monthly if monthly is not None else monthly_series(spark, base_dir)
     positioned = positioned_observations(monthly.join(settings.select("pollutant"), "pollutant", "left_semi"), seed)
-    entries = bag_entries(bag_draws(spark, positioned, settings, seed), ["pollutant", "bag"])
+    entries, _ = knn.materialize(bag_entries(bag_draws(spark, positioned, settings, seed), ["pollutant", "bag"]))
     queries = centroid_month_grid(tables.block_centroids(spark, base_dir), settings)
     return neighbor_search(
         queries, entries, group_cols=["pollutant"], bag_cols=["bag"], query_cols=["blk_id", "month_idx"],
