@@ -115,9 +115,10 @@ def neighbor_search(
     bag_cols: list[str],
     query_cols: list[str],
     k_max: int,
+    exact: bool = True,
 ) -> DataFrame:
-    """Run the exact space-time kNN for query rows with longitude, latitude, month_idx,
-    time_scale and neighbors columns."""
+    """Run the space-time kNN for query rows with longitude, latitude, month_idx,
+    time_scale and neighbors columns (exact unless ``exact`` is False)."""
     names = {"longitude": "q_lon", "latitude": "q_lat", "month_idx": "q_month", "time_scale": "c", "neighbors": "k"}
     q = queries.withColumns(
         {
@@ -130,7 +131,8 @@ def neighbor_search(
     ).withColumnsRenamed(names)
     back = {v: k for k, v in names.items()}
     qc = [names.get(c, c) for c in query_cols]
-    out = knn.knn_site_time(q, entries, group_cols=group_cols, bag_cols=bag_cols, query_cols=qc, k_max=k_max)
+    search = knn.knn_site_time if exact else knn.knn_site_time_approx
+    out = search(q, entries, group_cols=group_cols, bag_cols=bag_cols, query_cols=qc, k_max=k_max)
     return out.withColumnsRenamed(back)
 
 
@@ -141,16 +143,18 @@ def max_neighbors(settings: DataFrame) -> int:
 
 def bagged_neighbors(spark: SparkSession, base_dir: str, pollutants: list[str] | None = None,
                      seed: int = sampling.DEFAULT_SEED, settings: DataFrame | None = None,
-                     monthly: DataFrame | None = None) -> DataFrame:
+                     monthly: DataFrame | None = None, exact: bool = True,
+                     queries: DataFrame | None = None) -> DataFrame:
     """Neighbour entries per query and bag for the centroid grid (one row per entry)."""
     settings = settings if settings is not None else usable_settings(tables.model_settings(spark, base_dir), pollutants)
     monthly = monthly if monthly is not None else monthly_series(spark, base_dir)
     positioned = positioned_observations(monthly.join(settings.select("pollutant"), "pollutant", "left_semi"), seed)
     entries, _ = knn.materialize(bag_entries(bag_draws(spark, positioned, settings, seed), ["pollutant", "bag"]))
-    queries = centroid_month_grid(tables.block_centroids(spark, base_dir), settings)
+    if queries is None:
+        queries = centroid_month_grid(tables.block_centroids(spark, base_dir), settings)
     return neighbor_search(
         queries, entries, group_cols=["pollutant"], bag_cols=["bag"], query_cols=["blk_id", "month_idx"],
-        k_max=max_neighbors(settings),
+        k_max=max_neighbors(settings), exact=exact,
     )
 
 
@@ -172,12 +176,18 @@ def estimates_from(per_bag: DataFrame) -> DataFrame:
 
 def estimate_centroids(spark: SparkSession, base_dir: str, pollutants: list[str] | None = None,
                        seed: int = sampling.DEFAULT_SEED, settings: DataFrame | None = None,
-                       monthly: DataFrame | None = None) -> DataFrame:
+                       monthly: DataFrame | None = None, exact: bool = True,
+                       queries: DataFrame | None = None) -> DataFrame:
     """Bagged estimates at every centroid and month (lazy; nothing written)."""
-    nb = bagged_neighbors(spark, base_dir, pollutants, seed, settings, monthly)
+    nb = bagged_neighbors(spark, base_dir, pollutants, seed, settings, monthly, exact, queries)
     return estimates_from(per_bag_estimates_from(nb))
 
 
+def approx_knn_interpolation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Centroid estimates from approximate neighbours (only each block's nearest sites are searched)."""
+    return estimate_centroids(spark, base_dir, exact=False)
+
+
 def interpolate_centroids(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate max and mean at every centroid and month; write estimates partitioned by pollutant."""
     out = output_dir or scratch_path(spark, "interpolate_centroids")
