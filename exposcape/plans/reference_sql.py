@@ -2,8 +2,8 @@
 
 The statements live in ``sql/`` beside this module, one file per result. They
 are brute-force restatements used to test the Spark plans on small tables,
-not code paths of the jobs. ``{{monthly_series}}`` inside a statement stands
-for the monthly series query.
+not code paths of the jobs. ``{{monthly_series}}`` and ``{{valid_readings}}`` inside a
+statement stand for those shared queries.
 """
 
 from __future__ import annotations
@@ -12,12 +12,17 @@ from pathlib import Path
 
 _DIR = Path(__file__).with_name("sql")
 
+# Statements other statements embed, written as {{name}}.
+_SHARED = ["cv_estimates", "monthly_series", "valid_readings"]
+
 
 def reference_sql(name: str) -> str:
     """The reference statement ``sql/<name>.sql`` with shared parts filled in."""
     text = _strip_comments((_DIR / f"{name}.sql").read_text())
-    if "{{monthly_series}}" in text:
-        text = text.replace("{{monthly_series}}", _strip_comments((_DIR / "monthly_series.sql").read_text()))
+    for part in _SHARED:
+        marker = "{{" + part + "}}"
+        if marker in text:
+            text = text.replace(marker, reference_sql(part))
     return text
 
 
