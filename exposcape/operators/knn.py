@@ -101,8 +101,8 @@ def time_nearest_candidates(entries: DataFrame, keys: list[str], k_max: int, mon
     has a subset of ``keys`` plus ``q_min, q_max``: the query months to cover.
     Returns the entries repeated per query month ``q_month`` in which they are
     among the site's ``k_max`` nearest draws in time (ties by ``tie``), with
-    ``gap_k``: the month gap of the site's ``k_max``-th nearest draw (null when
-    the site has fewer draws).
+    ``gaps``: the month gaps of the site's first ``k_max`` draws in that order
+    (one per draw, so an entry drawn twice appears twice).
 
     An entry can only be among the k nearest for query months strictly between
     the months of the entries k places before and after it, so each entry is
@@ -124,11 +124,12 @@ def time_nearest_candidates(entries: DataFrame, keys: list[str], k_max: int, mon
     gap = F.abs(F.col("q_month") - F.col("e_month"))
     wq = Window.partitionBy(*site, "q_month").orderBy(gap, "tie")
     cum = F.sum("mult").over(wq.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    wk = Window.partitionBy(*site, "q_month")
+    everything = wq.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gaps = F.slice(F.flatten(F.collect_list(F.array_repeat(gap.cast("int"), F.col("mult").cast("int"))).over(everything)), 1, k_max)
     return (
         e.withColumn("_cum", cum)
         .where(F.col("_cum") - F.col("mult") < F.lit(k_max))
-        .withColumn("gap_k", F.min(F.when(F.col("_cum") >= F.lit(k_max), gap)).over(wk))
+        .withColumn("gaps", gaps)
         .drop("_cum")
     )
 
@@ -143,6 +144,16 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     return df, df.count()
 
 
+def _plus_time(ds2):
+    """Element function: squared space-time distance of a draw ``gap`` months away."""
+
+    def add(gap):
+        dt = F.col("c") * gap.cast("double")
+        return ds2 + dt * dt
+
+    return add
+
+
 def _broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
     """Materialize ``df`` and mark it for broadcast when it has at most ``max_rows`` rows."""
     df, n = materialize(df)
@@ -158,6 +169,7 @@ def knn_site_time(
     query_cols: list[str],
     k_max: int,
     anchors: int = 3,
+    window_months: int = 12,
     partitions: int | None = None,
     broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
@@ -172,10 +184,12 @@ def knn_site_time(
 
     Two passes, both exact:
 
-    1. Bound: each (query, bag) looks only at the candidates of its
-       ``anchors`` nearest sites; their k-th smallest squared distance ``U2``
-       bounds the true k-th distance from above (null when they hold fewer
-       than k draws).
+    1. Bound: each (query, bag) looks only at the time-nearest draws of its
+       ``anchors`` nearest sites with data in the query's window of
+       ``window_months`` months; the k-th smallest of
+       their squared distances, ``U2``, bounds the true k-th distance from
+       above (null when they hold fewer than k draws). It is a lookup of
+       broadcast tables and array functions, with no aggregation.
     2. Search: each (query, bag) probes the 3 x 3 cells of the grid level
        whose cell size exceeds sqrt(U2), which holds every site within that
        distance, and keeps the candidates with d2 <= U2; the k nearest of
@@ -208,17 +222,29 @@ def knn_site_time(
     h0 = spacing / 4.0
     top = max(0, math.ceil(math.log2(max(2.0 * diameter + 1.0, h0) / h0))) + 1
 
-    # Anchor sites: the nearest few sites of every query location, one row per location.
-    anchor_rows = knn_planar(locs, sites, group_cols=group_cols, query_cols=[], k=anchors, tie_cols=site)
-    anchor_cols = []
-    for a in range(1, anchors + 1):
-        anchor_cols += [
-            F.max(F.when(F.col("rank") == a, F.col("e_lon"))).alias(f"_a{a}_lon"),
-            F.max(F.when(F.col("rank") == a, F.col("e_lat"))).alias(f"_a{a}_lat"),
-        ]
-    anchor_sites = anchor_rows.groupBy(*group_cols, "q_lon", "q_lat").agg(*anchor_cols)
-    anchor_sites, _ = _broadcast_if_small(anchor_sites, broadcast_rows)
-    gaps = cands.select(*keys, *site, "q_month", "gap_k").distinct()
+    # Anchor sites, one row per location and window of months: the nearest
+    # few sites with data in that window (the nearest site overall may have
+    # stopped reporting years before and would give a useless bound).
+    def pivot(rows: DataFrame, by: list[str], prefix: str) -> DataFrame:
+        cols = []
+        for a in range(1, anchors + 1):
+            cols += [
+                F.max(F.when(F.col("rank") == a, F.col("e_lon"))).alias(f"{prefix}{a}_lon"),
+                F.max(F.when(F.col("rank") == a, F.col("e_lat"))).alias(f"{prefix}{a}_lat"),
+            ]
+        return rows.groupBy(*by, "q_lon", "q_lat").agg(*cols)
+
+    window = F.floor((F.col("q_month") - F.lit(1)) / F.lit(window_months)).cast("int")
+    active, _ = materialize(
+        entries.select(
+            *group_cols, *site,
+            F.floor((F.col("e_month") - F.lit(1)) / F.lit(window_months)).cast("int").alias("_w"),
+        ).distinct()
+    )
+    loc_windows = queries.select(*group_cols, "q_lon", "q_lat", window.alias("_w")).distinct()
+    near_now = knn_planar(loc_windows, active, group_cols=[*group_cols, "_w"], query_cols=[], k=anchors, tie_cols=site)
+    anchor_now, _ = _broadcast_if_small(pivot(near_now, [*group_cols, "_w"], "_n"), broadcast_rows)
+    gaps = cands.select(*keys, *site, "q_month", "gaps").distinct()
     gaps, _ = _broadcast_if_small(gaps, broadcast_rows)
 
     # One row per group and bag: bounded by the number of groups times the number of bags.
@@ -232,22 +258,23 @@ def knn_site_time(
         dy = F.col("q_lat") - F.col("e_lat")
         return df.withColumn("_ds2", dx * dx + dy * dy).withColumn("d2", F.col("_ds2") + dt * dt)
 
-    # Pass 1: an anchor site whose k-th draw in time is g months away bounds
-    # the k-th distance by sqrt(ds^2 + (c * g)^2).
-    bounded = todo.join(anchor_sites, [*group_cols, "q_lon", "q_lat"], "left")
-    site_bounds = []
+    # Pass 1: the anchors' time-nearest draws are real candidates, so the k-th
+    # smallest of their distances bounds the k-th neighbour distance.
+    bounded = todo.withColumn("_w", window).join(anchor_now, [*group_cols, "q_lon", "q_lat", "_w"], "left")
+    anchor_d2 = []
+    helper = []
     for a in range(1, anchors + 1):
-        g = gaps.select(
-            *keys, F.col("e_lon").alias(f"_a{a}_lon"), F.col("e_lat").alias(f"_a{a}_lat"), "q_month",
-            F.col("gap_k").alias(f"_g{a}"),
-        )
-        bounded = bounded.join(g, [*keys, f"_a{a}_lon", f"_a{a}_lat", "q_month"], "left")
-        dx = F.col("q_lon") - F.col(f"_a{a}_lon")
-        dy = F.col("q_lat") - F.col(f"_a{a}_lat")
-        dt = F.col("c") * F.col(f"_g{a}").cast("double")
-        site_bounds.append(dx * dx + dy * dy + dt * dt)
-    bounded = bounded.withColumn("_u2", F.least(*site_bounds) if len(site_bounds) > 1 else site_bounds[0])
-    bounded = bounded.drop(*[c for a in range(1, anchors + 1) for c in (f"_a{a}_lon", f"_a{a}_lat", f"_g{a}")])
+        lon, lat, gcol = f"_n{a}_lon", f"_n{a}_lat", f"_n{a}_g"
+        g = gaps.select(*keys, F.col("e_lon").alias(lon), F.col("e_lat").alias(lat), "q_month", F.col("gaps").alias(gcol))
+        bounded = bounded.join(g, [*keys, lon, lat, "q_month"], "left")
+        dx = F.col("q_lon") - F.col(lon)
+        dy = F.col("q_lat") - F.col(lat)
+        anchor_d2.append(F.transform(F.coalesce(F.col(gcol), F.array().cast("array<int>")), _plus_time(dx * dx + dy * dy)))
+        helper += [lon, lat, gcol]
+    pooled = F.array_sort(F.concat(*anchor_d2))
+    bounded = bounded.withColumn(
+        "_u2", F.when(F.size(pooled) >= F.col("k"), F.element_at(pooled, F.col("k").cast("int")))
+    ).drop(*helper, "_w")
 
     # The bound table feeds both the pair list and the search: keep it.
     bounded = bounded.persist(StorageLevel.MEMORY_AND_DISK)
@@ -297,7 +324,7 @@ def knn_site_time(
         .where(F.col("before") < F.col("k"))
         .withColumn("take", F.least(F.col("mult"), F.col("k") - F.col("before")).cast("int"))
         .withColumn("distance", F.sqrt("d2"))
-        .drop("_ds2", "_u2", "_level", "gap_k")
+        .drop("_ds2", "_u2", "_level", "gaps")
     )
 
 
@@ -406,5 +433,5 @@ def knn_site_time_approx(
         .where(F.col("before") < F.col("k"))
         .withColumn("take", F.least(F.col("mult"), F.col("k") - F.col("before")).cast("int"))
         .withColumn("distance", F.sqrt("d2"))
-        .drop("gap_k")
+        .drop("gaps")
     )
