@@ -194,7 +194,13 @@ def merge_arrivals(spark: SparkSession, readings: DataFrame, table_path: str) ->
     ).withColumn("year", F.year("obs_date"))
     daily_path = f"{table_path}/daily"
     if path_exists(spark, daily_path):
-        old = spark.read.parquet(daily_path).join(part.select(*DAY_KEY), DAY_KEY, "left_semi")
+        # Only the touched (pollutant, year) partitions are read (partition pruning on the semi join).
+        touched_parts = F.broadcast(part.select("pollutant", "year").distinct())
+        old = (
+            spark.read.parquet(daily_path)
+            .join(touched_parts, ["pollutant", "year"], "left_semi")
+            .join(part.select(*DAY_KEY), DAY_KEY, "left_semi")
+        )
         both = part.unionByName(old.select(*part.columns))
         part = both.groupBy(*DAY_KEY, "year").agg(
             F.sum("sum_mean").alias("sum_mean"),
@@ -205,7 +211,12 @@ def merge_arrivals(spark: SparkSession, readings: DataFrame, table_path: str) ->
     part = part.checkpoint(eager=True)
     upsert(part, daily_path, DAY_KEY, ["pollutant", "year"])
     touched = part.select(*SITE, month_index(F.col("obs_date")).alias("month_idx")).distinct()
-    days = spark.read.parquet(daily_path).withColumn("month_idx", month_index(F.col("obs_date")))
+    touched_years = F.broadcast(touched.select("pollutant", label_year(F.col("month_idx")).alias("year")).distinct())
+    days = (
+        spark.read.parquet(daily_path)
+        .join(touched_years, ["pollutant", "year"], "left_semi")
+        .withColumn("month_idx", month_index(F.col("obs_date")))
+    )
     months = (
         days.join(touched, MONTH_KEY, "left_semi")
         .groupBy(*MONTH_KEY)
