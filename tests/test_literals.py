@@ -206,3 +206,28 @@ def test_block_id_checks(spark):
     got = {r["blk_id"]: r["status"] for r in check_centroids(df).collect()}
     assert got == {"012345678901234": "repeated", "12345": "bad_id", "111111111111111": "conflict",
                    "222222222222222": "bad_coordinates", "333333333333333": "ok"}
+
+
+def test_raw_files_read_from_storage(spark, out_dir):
+    # Made-up delivery files: one accepted (with CRLF and a quoted comma), one with an unknown code.
+    import os
+
+    os.makedirs(f"{out_dir}/ozone_raw_data")
+    with open(f"{out_dir}/ozone_raw_data/daily_44201_1995.csv", "w", newline="") as f:
+        f.write(HEADER + "\r\n" + _line(quote_name=True) + "\r\n" + _line(mean="NaN") + "\r\n")
+    with open(f"{out_dir}/ozone_raw_data/daily_99999_1995.csv", "w") as f:
+        f.write(HEADER + "\n" + _line() + "\n")
+    paths = raw.daily_file_paths(out_dir, "ozone", [1995])
+    got = raw.read_daily_csv(spark, paths + [f"{out_dir}/ozone_raw_data/daily_99999_1995.csv"]).collect()
+    assert sorted((r["reason"] or "") for r in got) == ["", "bad_mean"]
+    good = [r for r in got if r["reason"] is None][0]
+    assert good["latitude"] == 33.5 and good["pollutant"] == "ozone"
+    with pytest.raises(ValueError):
+        raw.daily_file_paths(out_dir, "ozone", [1980])
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("daily_44201_1995.csv", HEADER + "\n" + _line() + "\n")
+    with open(f"{out_dir}/daily_44201_1995.zip", "wb") as f:
+        f.write(buf.getvalue())
+    lines = raw.read_daily_zips(spark, [f"{out_dir}/daily_44201_1995.zip"]).collect()
+    assert [r["line_no"] for r in lines] == [1, 2]
