@@ -102,7 +102,8 @@ def time_nearest_candidates(entries: DataFrame, keys: list[str], k_max: int, mon
     Returns the entries repeated per query month ``q_month`` in which they are
     among the site's ``k_max`` nearest draws in time (ties by ``tie``), with
     ``gaps``: the month gaps of the site's first ``k_max`` draws in that order
-    (one per draw, so an entry drawn twice appears twice).
+    (one per draw, so an entry drawn twice appears twice), and
+    ``nearest_first`` marking the first entry of each site and month.
 
     An entry can only be among the k nearest for query months strictly between
     the months of the entries k places before and after it, so each entry is
@@ -130,6 +131,7 @@ def time_nearest_candidates(entries: DataFrame, keys: list[str], k_max: int, mon
         e.withColumn("_cum", cum)
         .where(F.col("_cum") - F.col("mult") < F.lit(k_max))
         .withColumn("gaps", gaps)
+        .withColumn("nearest_first", F.col("_cum") == F.col("mult"))
         .drop("_cum")
     )
 
@@ -170,6 +172,7 @@ def knn_site_time(
     k_max: int,
     anchors: int = 3,
     window_months: int = 12,
+    shared_probes: bool = False,
     partitions: int | None = None,
     broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
@@ -196,6 +199,10 @@ def knn_site_time(
        those (ties by ``tie``) are the answer. Without a bound it probes the
        coarsest level, which holds every site.
 
+    With ``shared_probes`` (many queries at one point, such as a grid of time
+    scales), the bound's lookups run once per distinct (point, month, bag)
+    and are broadcast back when small.
+
     The query table is hash-partitioned once on ``group_cols + query_cols``.
     Candidate and pair tables are broadcast when their counted size is at
     most ``broadcast_rows``; otherwise they are joined by shuffle. With
@@ -244,7 +251,7 @@ def knn_site_time(
     loc_windows = queries.select(*group_cols, "q_lon", "q_lat", window.alias("_w")).distinct()
     near_now = knn_planar(loc_windows, active, group_cols=[*group_cols, "_w"], query_cols=[], k=anchors, tie_cols=site)
     anchor_now, _ = _broadcast_if_small(pivot(near_now, [*group_cols, "_w"], "_n"), broadcast_rows)
-    gaps = cands.select(*keys, *site, "q_month", "gaps").distinct()
+    gaps = cands.where(F.col("nearest_first")).select(*keys, *site, "q_month", "gaps")
     gaps, _ = _broadcast_if_small(gaps, broadcast_rows)
 
     # One row per group and bag: bounded by the number of groups times the number of bags.
@@ -260,21 +267,33 @@ def knn_site_time(
 
     # Pass 1: the anchors' time-nearest draws are real candidates, so the k-th
     # smallest of their distances bounds the k-th neighbour distance.
-    bounded = todo.withColumn("_w", window).join(anchor_now, [*group_cols, "q_lon", "q_lat", "_w"], "left")
-    anchor_d2 = []
+    # The lookups depend on the probe point (location, month, bag), not on the
+    # time scale or k, so queries that share a probe point share them.
+    probe_keys = [*keys, "q_lon", "q_lat", "q_month"]
+    probes = todo.select(*probe_keys).distinct() if shared_probes else todo
+    probes = probes.withColumn("_w", window).join(anchor_now, [*group_cols, "q_lon", "q_lat", "_w"], "left")
     helper = []
     for a in range(1, anchors + 1):
         lon, lat, gcol = f"_n{a}_lon", f"_n{a}_lat", f"_n{a}_g"
         g = gaps.select(*keys, F.col("e_lon").alias(lon), F.col("e_lat").alias(lat), "q_month", F.col("gaps").alias(gcol))
-        bounded = bounded.join(g, [*keys, lon, lat, "q_month"], "left")
         dx = F.col("q_lon") - F.col(lon)
         dy = F.col("q_lat") - F.col(lat)
-        anchor_d2.append(F.transform(F.coalesce(F.col(gcol), F.array().cast("array<int>")), _plus_time(dx * dx + dy * dy)))
-        helper += [lon, lat, gcol]
+        probes = probes.join(g, [*keys, lon, lat, "q_month"], "left").withColumn(f"_n{a}_ds2", dx * dx + dy * dy)
+        helper += [lon, lat]
+    probes = probes.drop(*helper, "_w")
+    if shared_probes:
+        probes, _ = _broadcast_if_small(probes, broadcast_rows)
+        bounded = todo.join(probes, probe_keys, "left")
+    else:
+        bounded = probes
+    anchor_d2 = [
+        F.transform(F.coalesce(F.col(f"_n{a}_g"), F.array().cast("array<int>")), _plus_time(F.col(f"_n{a}_ds2")))
+        for a in range(1, anchors + 1)
+    ]
     pooled = F.array_sort(F.concat(*anchor_d2))
     bounded = bounded.withColumn(
         "_u2", F.when(F.size(pooled) >= F.col("k"), F.element_at(pooled, F.col("k").cast("int")))
-    ).drop(*helper, "_w")
+    ).drop(*[c for a in range(1, anchors + 1) for c in (f"_n{a}_g", f"_n{a}_ds2")])
 
     # The bound table feeds both the pair list and the search: keep it.
     bounded = bounded.persist(StorageLevel.MEMORY_AND_DISK)
@@ -324,7 +343,7 @@ def knn_site_time(
         .where(F.col("before") < F.col("k"))
         .withColumn("take", F.least(F.col("mult"), F.col("k") - F.col("before")).cast("int"))
         .withColumn("distance", F.sqrt("d2"))
-        .drop("_ds2", "_u2", "_level", "gaps")
+        .drop("_ds2", "_u2", "_level", "gaps", "nearest_first")
     )
 
 
@@ -433,5 +452,5 @@ def knn_site_time_approx(
         .where(F.col("before") < F.col("k"))
         .withColumn("take", F.least(F.col("mult"), F.col("k") - F.col("before")).cast("int"))
         .withColumn("distance", F.sqrt("d2"))
-        .drop("gaps")
+        .drop("gaps", "nearest_first")
     )

@@ -116,6 +116,7 @@ def neighbor_search(
     query_cols: list[str],
     k_max: int,
     exact: bool = True,
+    shared_probes: bool = False,
 ) -> DataFrame:
     """Run the space-time kNN for query rows with longitude, latitude, month_idx,
     time_scale and neighbors columns (exact unless ``exact`` is False)."""
@@ -131,8 +132,12 @@ def neighbor_search(
     ).withColumnsRenamed(names)
     back = {v: k for k, v in names.items()}
     qc = [names.get(c, c) for c in query_cols]
-    search = knn.knn_site_time if exact else knn.knn_site_time_approx
-    out = search(q, entries, group_cols=group_cols, bag_cols=bag_cols, query_cols=qc, k_max=k_max)
+    if exact:
+        out = knn.knn_site_time(
+            q, entries, group_cols=group_cols, bag_cols=bag_cols, query_cols=qc, k_max=k_max, shared_probes=shared_probes
+        )
+    else:
+        out = knn.knn_site_time_approx(q, entries, group_cols=group_cols, bag_cols=bag_cols, query_cols=qc, k_max=k_max)
     return out.withColumnsRenamed(back)
 
 

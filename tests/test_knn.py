@@ -25,8 +25,8 @@ def _brute_site_time(q: pd.DataFrame, e: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["g", "qid", "bag", "tie", "before", "take"])
 
 
-@pytest.mark.parametrize("seed,c,k", [(1, 1.2, 3), (2, 0.01, 3), (3, 2.0, 5), (4, 0.17, 2)])
-def test_site_time_knn_equals_brute_force(spark, seed, c, k):
+@pytest.mark.parametrize("seed,c,k,shared", [(1, 1.2, 3, False), (2, 0.01, 3, True), (3, 2.0, 5, False), (4, 0.17, 2, True)])
+def test_site_time_knn_equals_brute_force(spark, seed, c, k, shared):
     rng = np.random.default_rng(seed)
     sites = rng.integers(-6, 7, size=(9, 2)).astype(float)  # integer grid: many exact ties
     rows = []
@@ -48,7 +48,8 @@ def test_site_time_knn_equals_brute_force(spark, seed, c, k):
             qs.append((g, i, lon, lat, int(rng.integers(1, 40)), c, k))
     q = pd.DataFrame(qs, columns=["g", "qid", "q_lon", "q_lat", "q_month", "c", "k"])
     ed = spark.createDataFrame(e).withColumn("tie", __import__("pyspark.sql.functions", fromlist=["x"]).col("tie").cast("bigint"))
-    got = knn.knn_site_time(spark.createDataFrame(q), ed, group_cols=["g"], bag_cols=["bag"], query_cols=["qid"], k_max=k)
+    got = knn.knn_site_time(spark.createDataFrame(q), ed, group_cols=["g"], bag_cols=["bag"], query_cols=["qid"], k_max=k,
+                            shared_probes=shared)
     got = got.select("g", "qid", "bag", "tie", "before", "take").toPandas()
     want = _brute_site_time(q, e)
     key = ["g", "qid", "bag", "tie"]
