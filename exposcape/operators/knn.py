@@ -295,11 +295,10 @@ def knn_site_time(
         "_u2", F.when(F.size(pooled) >= F.col("k"), F.element_at(pooled, F.col("k").cast("int")))
     ).drop(*[c for a in range(1, anchors + 1) for c in (f"_n{a}_g", f"_n{a}_ds2")])
 
-    # The bound table feeds both the pair list and the search: keep it.
-    bounded = bounded.persist(StorageLevel.MEMORY_AND_DISK)
-    if log.isEnabledFor(logging.DEBUG):
-        t = time.time()
-        log.debug("knn bound: %d query-bags (%.1fs)", bounded.count(), time.time() - t)
+    # The bound table feeds both the pair list and the search: write it once.
+    t = time.time()
+    bounded, n_bounded = materialize(bounded)
+    log.debug("knn bound: %d query-bags (%.1fs)", n_bounded, time.time() - t)
 
     # Pass 2: probe the grid level whose cell is larger than the bound.
     u = F.sqrt(F.col("_u2")) * F.lit(1.0 + 1e-9)
