@@ -7,8 +7,9 @@ and covers its whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from exposcape.llm import quality_rules
+from exposcape.llm import bpe, quality_rules, simhash
 from exposcape.sources.tables import read_table
 
 
@@ -17,3 +18,14 @@ def judge_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     return quality_rules.judge(docs, carry=["doc_id"]).select(
         "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fingerprint and near-duplicate group of every document."""
+    groups = simhash.near_duplicate_groups(read_table(spark, base_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def check_token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return bpe.encoding_digests(read_table(spark, base_dir, "documents"))
