@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposcape.llm import bpe, quality_rules, simhash
+from exposcape.llm import bpe, decontamination, quality_rules, simhash, token_files
+from exposcape.session import scratch_path
 from exposcape.sources.tables import read_table
 
 
@@ -29,3 +30,15 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def check_token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.encoding_digests(read_table(spark, base_dir, "documents"))
+
+
+def store_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the corpus as token files and return each document's place and checksum read back from them."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, base_dir, "documents"), path)
+    return token_files.token_file_checksums(spark.read.parquet(path))
+
+
+def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it was found."""
+    return decontamination.find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
