@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposcape.llm import bpe, decontamination, quality_rules, simhash, token_files
+from exposcape.llm import bpe, decontamination, language, quality_rules, simhash, token_files, toxicity
+from exposcape.llm.common import crc32_fold
 from exposcape.session import scratch_path
 from exposcape.sources.tables import read_table
 
@@ -42,3 +43,17 @@ def store_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and how much of it was found."""
     return decontamination.find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def score_toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A calibrated toxicity score for every document; a quarter of the documents is held out from learning."""
+    docs, held_out = read_table(spark, base_dir, "documents"), crc32_fold(F.col("doc_id"), 4) == 2
+    scores = toxicity.score_toxicity(docs, read_table(spark, base_dir, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def identify_document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document from its text; a fifth of the documents is held out from learning."""
+    docs, held_out = read_table(spark, base_dir, "documents"), crc32_fold(F.col("doc_id"), 5) == 0
+    found = language.identify_languages(docs, language.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
