@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposcape.llm import bpe, decontamination, language, quality_rules, simhash, token_files, toxicity
+from exposcape.llm import bpe, decontamination, language, licences, quality_rules, simhash, token_files, toxicity, urls
 from exposcape.llm.common import crc32_fold
 from exposcape.session import scratch_path
 from exposcape.sources.tables import read_table
@@ -57,3 +57,18 @@ def identify_document_languages(spark: SparkSession, base_dir: str) -> DataFrame
     docs, held_out = read_table(spark, base_dir, "documents"), crc32_fold(F.col("doc_id"), 5) == 0
     found = language.identify_languages(docs, language.learn(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+#: Hosts and path starts whose pages are wanted or not; the longest fitting rule decides.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def judge_page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each crawled page's URL is allowed, by rule or by what the ruled URLs teach."""
+    judged = urls.judge_urls(read_table(spark, base_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("doc.page_id", "host", "path", "rule", "verdict")
+
+
+def find_licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every licence that a document's text grants, with the place of its notice."""
+    return licences.find_licences(read_table(spark, base_dir, "documents"))
