@@ -3,7 +3,8 @@
 Each leaf of the tree holds the merge rank of one adjacent pair of symbols, so
 the root is the leftmost pair of lowest rank. A merge changes three leaves, each
 updated in logarithmic time; encoding ends when the root holds no mergeable pair. A
-word of n symbols costs n log n steps, also where it is very long.
+word of n symbols costs n log n steps, also where it is very long. The trees of many
+words are rows of one array and advance together.
 
 Defined cases: a null or empty text has no ids and decodes to an empty text;
 special tokens written out in a text keep their ids; an empty table gives an
@@ -15,9 +16,11 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,77 +28,139 @@ from tokenizers import Tokenizer
 from exposcape.llm.common import by_batch
 from exposcape.llm.words import PerWorker, PieceIds, tokenizer_json
 
-NO_MERGE = 1 << 62
+NO_MERGE = np.iinfo(np.int64).max
+BEYOND_LATIN = "\u0250"
+#: Words merged at once.
+WORDS_AT_ONCE = 50_000
+
+
+class Merges:
+    """The merge rules of a vocabulary, applied to many words side by side."""
+
+    def __init__(self, pairs: list[tuple[int, int]], merged: list[int]):
+        keys = np.array([a << 32 | b for a, b in pairs], dtype=np.int64)
+        self.order = np.argsort(keys)
+        self.keys, self.merged = keys[self.order], np.array(merged, dtype=np.int64)
+
+    def keyed_ranks(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+        """Leaf values: rank first, then position, so that the minimum is the leftmost pair of lowest rank."""
+        pair = left << 32 | right
+        found = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+        known = (left >= 0) & (right >= 0) & (self.keys[found] == pair)
+        return np.where(known, self.order[found] * size + at, NO_MERGE)
+
+    def apply(self, ids: np.ndarray) -> np.ndarray:
+        """Merge each row of symbols to its end; rows are padded with -1, and removed symbols become -1."""
+        count, width = ids.shape
+        size = 1 << max(width - 2, 0).bit_length()
+        # One more column at each end stands for the missing neighbour.
+        ids = np.pad(ids, ((0, 0), (1, 1)), constant_values=-1)
+        after = np.tile(np.arange(1, width + 3), (count, 1))
+        before = np.tile(np.arange(-1, width + 1), (count, 1))
+        tree = np.full((count, 2 * size), NO_MERGE)
+        if width > 1:
+            at = np.arange(width - 1)
+            tree[:, size : size + width - 1] = self.keyed_ranks(ids[:, 1:width], ids[:, 2 : width + 1], at, size)
+        for node in range(size - 1, 0, -1) if size < 64 else ():
+            tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])
+        level = size // 2 if size >= 64 else 0
+        while level:
+            tree[:, level : 2 * level] = np.minimum(tree[:, 2 * level : 4 * level : 2], tree[:, 2 * level + 1 : 4 * level : 2])
+            level //= 2
+        rows = np.flatnonzero(tree[:, 1] != NO_MERGE)
+        while len(rows):
+            best = tree[rows, 1]
+            left = best % size + 1
+            right = after[rows, left]
+            following, previous = after[rows, right], before[rows, left]
+            ids[rows, left] = joined = self.merged[best // size]
+            ids[rows, right] = -1
+            after[rows, left] = following
+            before[rows, following] = left
+            changed = (
+                (left, self.keyed_ranks(joined, ids[rows, following], left - 1, size)),
+                (right, np.full(len(rows), NO_MERGE)),
+                (previous, self.keyed_ranks(ids[rows, previous], joined, previous - 1, size)),
+            )
+            nodes = []
+            for at, value in changed:
+                node = size + np.clip(at - 1, 0, size - 1)
+                real = (at >= 1) & (at <= size)
+                tree[rows[real], node[real]] = value[real]
+                nodes.append(node)
+            for _ in range(size.bit_length() - 1):
+                for i, node in enumerate(nodes):
+                    nodes[i] = node = node >> 1
+                    tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+            rows = rows[tree[rows, 1] != NO_MERGE]
+        return ids[:, 1:-1]
 
 
 class Vocabulary:
-    """Encoder and decoder of one BPE tokenizer file whose words end in a suffix."""
+    """Encoder and decoder of one byte-level BPE tokenizer file whose words end in a suffix."""
 
     def __init__(self, content: str):
         spec = json.loads(content)
-        model, special = spec["model"], {t["content"]: t["id"] for t in spec["added_tokens"]}
-        vocab, self.end = model["vocab"], model["end_of_word_suffix"] or ""
-        self.symbols, self.special = vocab, special
-        self.merges = {
-            (vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(model["merges"])
-        }
-        self.tokens = {i: t for t, i in (vocab | special).items()}
+        model, self.special = spec["model"], {t["content"]: t["id"] for t in spec["added_tokens"]}
+        vocab, end = model["vocab"], model["end_of_word_suffix"] or ""
+        self.merges = Merges([(vocab[a], vocab[b]) for a, b in model["merges"]], [vocab[a + b] for a, b in model["merges"]])
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the vocabulary
+        letters = [chr(b) for b in shown] + [chr(256 + i) for i in range(256 - len(shown))]
+        letters = dict(zip(shown + [b for b in range(256) if b not in shown], letters, strict=True))
+        self.inner = np.array([vocab[letters[b]] for b in range(256)])
+        self.last = np.array([vocab[letters[b] + end] for b in range(256)])
+        self.tokens = {i: t for t, i in (vocab | self.special).items()}
         rules = Tokenizer.from_str(content)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        self.parts = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self.words: dict[str, list[int]] = {}
-        self.pieces = PieceIds(self.encode_piece)
-
-    def merge(self, ids: list[int]) -> list[int]:
-        """Merge symbols until no adjacent pair has a rank."""
-        n, merges = len(ids), self.merges
-        if n < 2:
-            return ids
-        size = 1 << (n - 2).bit_length()
-        tree, after, before = [NO_MERGE] * (2 * size), list(range(1, n + 1)), list(range(-1, n - 1))
-        for i in range(n - 1):
-            if found := merges.get((ids[i], ids[i + 1])):
-                tree[size + i] = found[0] * size + i
-        for i in range(size - 1, 0, -1):
-            tree[i] = min(tree[2 * i], tree[2 * i + 1])
-        while (best := tree[1]) != NO_MERGE:
-            left = best % size
-            right = after[left]
-            ids[left] = merges[ids[left], ids[right]][1]
-            ids[right] = -1
-            after[left] = following = after[right]
-            if following < n:
-                before[following] = left
-            for at in (before[left], left, right):
-                if at < 0 or at >= n - 1:
-                    continue
-                found = merges.get((ids[at], ids[after[at]])) if ids[at] >= 0 and after[at] < n else None
-                value, node = found[0] * size + at if found else NO_MERGE, size + at
-                while node and tree[node] != value:
-                    tree[node] = value
-                    value = min(value, tree[node ^ 1]) if node > 1 else value
-                    node >>= 1
-        return [i for i in ids if i >= 0]
-
-    def encode_piece(self, piece: str) -> list[int]:
-        """The ids of a text without white space."""
-        ids: list[int] = []
-        for part in self.parts.split(piece) if self.parts else [piece]:
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                for word, _ in self.split(self.normalize(part)):
-                    if word not in self.words:
-                        if len(self.words) >= self.pieces.kept:
-                            self.words.clear()
-                        symbols = [*word[:-1], word[-1] + self.end]
-                        self.words[word] = self.merge([self.symbols[s] for s in symbols if s in self.symbols])
-                    ids += self.words[word]
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        return self.pieces.of_text(text)
+        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.pieces = PieceIds(self._encode_alone)
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words that are merged on their own."""
+        coded = [w.encode() for w in words]
+        lengths = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
+        codes, ends = np.frombuffer(b"".join(coded), dtype=np.uint8), np.cumsum(lengths)
+        symbols = self.inner[codes]
+        symbols[ends - 1] = self.last[codes[ends - 1]]
+        found: list[bytes] = [b""] * len(words)
+        widths = 1 << np.ceil(np.log2(np.maximum(lengths, 1))).astype(np.int64)
+        for width in np.unique(widths):
+            same = np.flatnonzero(widths == width)
+            for rows in np.array_split(same, -(-len(same) * width // (WORDS_AT_ONCE * 8)) or 1):
+                at = np.arange(lengths[rows].max(initial=1))
+                inside = at < lengths[rows, None]
+                ids = np.full(inside.shape, -1)
+                ids[inside] = symbols[((ends - lengths)[rows, None] + at)[inside]]
+                merged = self.merges.apply(ids)
+                kept = merged >= 0
+                flat, stops = merged[kept].astype("<u4").tobytes(), 4 * np.cumsum(kept.sum(axis=1))
+                for row, a, b in zip(rows.tolist(), [0, *stops[:-1].tolist()], stops.tolist(), strict=True):
+                    found[row] = flat[a:b]
+        return found
+
+    def cut(self, piece: str) -> list[str]:
+        """The words of a normalised piece; only the library knows which letters beyond Latin it counts as such."""
+        return self.words.findall(piece) if max(piece) < BEYOND_LATIN else [piece[a:b] for _, (a, b) in self.split(piece)]
+
+    def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of texts without white space, found together."""
+        special = {p: self.parts.split(p) for p in pieces if self.parts and self.parts.search(p)}
+        plain = list({part for p in pieces for part in special.get(p, (p,)) if part and part not in self.special})
+        cut = [self.cut(piece) for piece in self.normalize(" ".join(plain)).split(" ")] if plain else []
+        words = list({word for piece in cut for word in piece})
+        ids = dict(zip(words, self.encode_words(words), strict=True)) if words else {}
+        found = {piece: b"".join([ids[w] for w in parts]) for piece, parts in zip(plain, cut, strict=True)}
+        ids_of = {t: np.array([i], dtype="<u4").tobytes() for t, i in self.special.items()} | {"": b""}
+        return found | {"": b""} | {p: b"".join(ids_of[x] if x in ids_of else found[x] for x in parts) for p, parts in special.items()}
+
+    def _encode_alone(self, piece: str) -> bytes:
+        return self.encode_pieces([piece])[piece]
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each whole text as little-endian unsigned 32-bit integers; new pieces are encoded together."""
+        self.pieces.learn(texts, self.encode_pieces)
+        return map(self.pieces.of_text, texts)
 
     def decode(self, ids: bytes) -> str:
         """The tokens of the ids, joined by blanks; the file format defines no other decoder."""
@@ -124,8 +189,7 @@ def _coded(docs: DataFrame, tokenizer_file: str | None, result, schema: str, typ
         words = vocabulary.get()
         for batch in batches:
             rows = []
-            for text in batch.column("text"):
-                ids = words.encode(text.as_py() or "")
+            for ids in words.encode([text or "" for text in batch.column("text").to_pylist()]):
                 rows.append(result(ids, words.decode(ids)))
             columns = [pa.array([r[i] for r in rows], type=t) for i, t in enumerate(types)]
             names = [field.split()[0] for field in schema.split(", ")]

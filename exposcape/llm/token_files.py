@@ -79,7 +79,7 @@ def _library_encoder(content: str) -> PieceIds:
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return PieceIds(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
+    return PieceIds(lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes())
 
 
 RECORD = (f"shard int, shard_start long, n_ids long, doc_ids array<long>, lengths array<long>, "

@@ -21,23 +21,37 @@ SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
+def pieces_of(text: str) -> list[str]:
+    """A text's runs of characters other than white space."""
+    return WHITE_SPACE.split(text) if any(c in text for c in SEPARATORS) else text.split()
+
+
 class PieceIds(dict):
     """Maps a piece to its ids as little-endian unsigned 32-bit integers, computing what it lacks."""
 
-    def __init__(self, encode: Callable[[str], list[int]], kept: int = KEPT_PIECES):
+    def __init__(self, encode: Callable[[str], bytes], kept: int = KEPT_PIECES):
         super().__init__()
         self.encode, self.kept = encode, kept
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.kept:
             self.clear()
-        self[piece] = ids = np.array(self.encode(piece), dtype="<u4").tobytes()
+        self[piece] = ids = self.encode(piece)
         return ids
 
+    def learn(self, texts: list[str], encode_all: Callable[[list[str]], dict[str, bytes]]) -> None:
+        """Add all new pieces of ``texts`` at once."""
+        if len(self) >= self.kept:
+            self.clear()
+        new: set[str] = set()
+        for text in texts:
+            new.update(pieces_of(text))
+        if new := new.difference(self):
+            self.update(encode_all(list(new)))
+
     def of_text(self, text: str) -> bytes:
         """The ids of a whole text."""
-        pieces = WHITE_SPACE.split(text) if any(c in text for c in SEPARATORS) else text.split()
-        return b"".join(map(self.__getitem__, pieces))
+        return b"".join(map(self.__getitem__, pieces_of(text)))
 
 
 def tokenizer_json(file: str | None = None) -> str:
