@@ -48,17 +48,34 @@ def plain(word: str) -> str:
 
 
 class Buckets(dict):
-    """Maps a raw word to its hash bucket, or to the unused last one if it has no letter or digit."""
+    """Maps a raw word to its hash bucket as two bytes, or to none if it has no letter or digit."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
         clean = plain(word)
-        self[word] = found = zlib.crc32(clean.encode()) % BUCKETS if clean else BUCKETS
+        self[word] = found = (zlib.crc32(clean.encode()) % BUCKETS).to_bytes(2, "little") if clean else b""
         return found
 
-    def of(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+    def of(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
+
+
+def numbers(hashed: bytes) -> np.ndarray:
+    return np.frombuffer(hashed, dtype="<u2").astype(np.int64)
+
+
+def hashed_words(texts: DataFrame, id_column: str, name: str) -> DataFrame:
+    """``(id, words)``: the hashed words of every whole text, two bytes each, written once for the passes to come."""
+
+    def work(batches):
+        buckets = Buckets()
+        for batch in batches:
+            words = [buckets.of(text or "") for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(words, pa.binary())], names=["id", "words"])
+
+    columns = texts.select(F.col(id_column).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    return written(by_batch(columns, work, "id long, words binary"), name)
 
 
 def in_order(sought: list[int], among: list[int]) -> int:
@@ -73,24 +90,21 @@ def in_order(sought: list[int], among: list[int]) -> int:
     return len(sought) - free.bit_count()
 
 
-def word_weights(docs: DataFrame) -> np.ndarray:
+def word_weights(hashed: DataFrame) -> np.ndarray:
     """Inverse document frequency per bucket over all documents; words in over half of them weigh nothing."""
 
     def work(batches):
-        buckets, held, total = Buckets(), np.zeros(BUCKETS + 1, dtype=np.int64), 0
+        held = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                held[np.unique(buckets.of((text.as_py() or "").split()))] += 1
-            total += batch.num_rows
-        held[BUCKETS] = total
+            for words in batch.column("words").to_pylist():
+                held[np.unique(numbers(words))] += 1
         used = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], names=["bucket", "docs"])
 
-    texts = docs.select(F.col("text").cast("string").alias("text"))
-    counted = by_batch(texts, work, "bucket long, docs long").groupBy("bucket").agg(F.sum("docs").alias("docs")).toPandas()
-    held = np.zeros(BUCKETS + 1)
+    counted = by_batch(hashed.select("words"), work, "bucket long, docs long").groupBy("bucket").agg(F.sum("docs").alias("docs")).toPandas()
+    held = np.full(BUCKETS, 0.5)
     held[counted["bucket"]] = counted["docs"]
-    return np.append(np.maximum(0.0, np.log(max(held[BUCKETS], 1.0) / (2 * np.maximum(held[:BUCKETS], 0.5)))), 0.0)
+    return np.maximum(0.0, np.log(max(hashed.count(), 1) / (2 * held)))
 
 
 def latent_space(items: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
@@ -99,16 +113,16 @@ def latent_space(items: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.
     Randomised range finding: executors multiply their rows into the current basis and
     only the summed product, bounded by buckets x rank, comes back to be orthogonalised.
     """
-    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((BUCKETS + 1, rank)))[0]
+    basis = np.random.default_rng(0).standard_normal((BUCKETS, rank)) / np.sqrt(BUCKETS)
     for _ in range(POWER_STEPS):
         shared = items.sparkSession.sparkContext.broadcast((basis.astype(np.float32), weights.astype(np.float32)))
 
         def work(batches, shared=shared):
-            (basis, weights), buckets = shared.value, Buckets()
-            product = np.zeros((BUCKETS + 1, rank), dtype=np.float32)
+            basis, weights = shared.value
+            product = np.zeros((BUCKETS, rank), dtype=np.float32)
             for batch in batches:
-                for text in batch.column("text"):
-                    used, times = np.unique(buckets.of((text.as_py() or "").split()), return_counts=True)
+                for words in batch.column("words").to_pylist():
+                    used, times = np.unique(numbers(words), return_counts=True)
                     row = times * weights[used]
                     row = (row / max(np.linalg.norm(row), 1e-9)).astype(np.float32)
                     product[used] += np.outer(row, row @ basis[used])
@@ -117,9 +131,9 @@ def latent_space(items: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.FixedSizeListArray.from_arrays(flat, rank).cast(pa.list_(pa.float32()))],
                                              names=["bucket", "row"])
 
-        parts = by_batch(items.select("text"), work, "bucket long, row array<float>")
+        parts = by_batch(items.select("words"), work, "bucket long, row array<float>")
         summed = parts.groupBy("bucket").agg(*[F.sum(F.col("row")[i]).alias(f"c{i}") for i in range(rank)]).toPandas()
-        product = np.zeros((BUCKETS + 1, rank))
+        product = np.zeros((BUCKETS, rank))
         product[summed["bucket"].to_numpy()] = summed.drop(columns="bucket").to_numpy()
         shared.unpersist()
         used = np.flatnonzero(product.any(axis=1))
@@ -140,19 +154,14 @@ class Matcher:
     """Compares whole texts with a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str, str]], projection: np.ndarray):
-        self.projection, self.buckets = projection, Buckets()
-        self.informative = projection.any(axis=1)
-        self.items = [(i, self.words(text).tolist(), self.words(answer).tolist()) for i, text, answer in items]
-        vectors = np.array([projection[self.buckets.of(text.split())].sum(axis=0) for _, text, _ in items])
+        self.projection, self.informative, words = projection, projection.any(axis=1), Buckets().of
+        self.items = [(i, numbers(words(text)).tolist(), numbers(words(answer)).tolist()) for i, text, answer in items]
+        vectors = np.array([projection[sought].sum(axis=0) for _, sought, _ in self.items])
         norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
         self.vectors = (vectors / norms[:, None]).T
         lengths = np.array([max(len(words), 1) for _, words, _ in self.items])
         self.least = MIN_SHARE * norms * np.minimum(1, 2 * STEP / lengths)
 
-    def words(self, text: str) -> np.ndarray:
-        ids = self.buckets.of(text.split())
-        return ids[ids < BUCKETS]
-
     def candidates(self, ids: np.ndarray) -> set[tuple[int, int]]:
         """``(step, item)`` of all windows close to an item: by cosine, and by the share of the item they cover."""
         found: set[tuple[int, int]] = set()
@@ -172,9 +181,9 @@ class Matcher:
             found.update((begin // STEP + int(s), int(i)) for s, i in near)
         return found
 
-    def leaks(self, text: str) -> dict[int, float]:
-        """The items that a text contains, with the share of their words found in order."""
-        ids, found = self.words(text), {}
+    def leaks(self, ids: np.ndarray) -> dict[int, float]:
+        """The items that a text, given by its hashed words, contains, with the share of their words found in order."""
+        found: dict[int, float] = {}
         for step, item in self.candidates(ids):
             name, sought, answer = self.items[item]
             begin, reach = step * STEP, len(sought) * 5 // 4
@@ -193,9 +202,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer"))
     items = written(items.where("item_id IS NOT NULL AND trim(text) <> ''").distinct(), "benchmark-items")
-    weights = word_weights(docs)
-    projection = (latent_space(items, weights) * weights[:, None]).astype(np.float32)
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    hashed = hashed_words(docs, "doc_id", "document-words")
+    weights = word_weights(hashed)
+    projection = (latent_space(hashed_words(items, "item_id", "item-words"), weights) * weights[:, None]).astype(np.float32)
+    texts = hashed.where("id IS NOT NULL").withColumnRenamed("id", "doc_id")
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
     found = None
     for turn in range(passes):
@@ -212,8 +222,8 @@ def _search(texts: DataFrame, items: list[tuple[int, str, str]], projection: np.
     def work(batches):
         matcher = Matcher(*shared.value)
         for batch in batches:
-            rows = [(doc_id, item, share) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)
-                    for item, share in matcher.leaks(text.as_py() or "").items()]
+            rows = [(doc_id, item, share) for doc_id, words in zip(batch.column("doc_id").to_pylist(), batch.column("words").to_pylist(), strict=True)
+                    for item, share in matcher.leaks(numbers(words)).items()]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], type=t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                                              names=["doc_id", "item_id", "overlap"])
 
