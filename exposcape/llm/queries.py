@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposcape.llm import bpe, decontamination, language, licences, quality_rules, simhash, token_files, toxicity, urls
+from exposcape.llm import bpe, decontamination, language, licences, quality_classifier, quality_rules, simhash, token_files, toxicity, urls
 from exposcape.llm.common import crc32_fold
 from exposcape.session import scratch_path
 from exposcape.sources.tables import read_table
@@ -72,3 +72,8 @@ def judge_page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every licence that a document's text grants, with the place of its notice."""
     return licences.find_licences(read_table(spark, base_dir, "documents"))
+
+
+def classify_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The learned quality score of every document and whether it is kept."""
+    return quality_classifier.classify(read_table(spark, base_dir, "documents"))
