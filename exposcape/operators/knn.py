@@ -28,15 +28,12 @@ site-to-site and block-to-site searches.
 
 from __future__ import annotations
 
-import logging
 import math
-import time
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from exposcape.session import scratch_path
 
 # Safety margin on the "closer than h" test, far above floating-point error.
 _MARGIN = 1.0 - 1e-9
@@ -156,10 +153,26 @@ def _plus_time(ds2):
     return add
 
 
-def _broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
-    """Materialize ``df`` and mark it for broadcast when it has at most ``max_rows`` rows."""
-    df, n = materialize(df)
-    return (F.broadcast(df) if n <= max_rows else df), n
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, so that Spark plans joins by its true size."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _window_of(month: Column, window_months: int) -> Column:
+    return F.floor((month - F.lit(1)) / F.lit(window_months)).cast("int")
+
+
+def sites_reporting_near(queries: DataFrame, entries: DataFrame, group_cols: list[str], k: int, window_months: int) -> DataFrame:
+    """The ``k`` nearest sites with data in each window of months, per query location and window ``_w``.
+
+    The nearest site of all may have closed years before the query month.
+    """
+    site = ["e_lon", "e_lat"]
+    active = stored(entries.select(*group_cols, *site, _window_of(F.col("e_month"), window_months).alias("_w")).distinct(), "active-sites")
+    places = queries.select(*group_cols, "q_lon", "q_lat", _window_of(F.col("q_month"), window_months).alias("_w")).distinct()
+    return knn_planar(places, active, group_cols=[*group_cols, "_w"], query_cols=[], k=k, tie_cols=site)
 
 
 def knn_site_time(
@@ -174,7 +187,6 @@ def knn_site_time(
     window_months: int = 12,
     shared_probes: bool = False,
     partitions: int | None = None,
-    broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Exact kNN of query points among site-month entries, per group and bag.
 
@@ -192,7 +204,7 @@ def knn_site_time(
        ``window_months`` months; the k-th smallest of
        their squared distances, ``U2``, bounds the true k-th distance from
        above (null when they hold fewer than k draws). It is a lookup of
-       broadcast tables and array functions, with no aggregation.
+       stored tables and array functions, with no aggregation.
     2. Search: each (query, bag) probes the 3 x 3 cells of the grid level
        whose cell size exceeds sqrt(U2), which holds every site within that
        distance, and keeps the candidates with d2 <= U2; the k nearest of
@@ -201,13 +213,11 @@ def knn_site_time(
 
     With ``shared_probes`` (many queries at one point, such as a grid of time
     scales), the bound's lookups run once per distinct (point, month, bag)
-    and are broadcast back when small.
+    and are joined back.
 
-    The query table is hash-partitioned once on ``group_cols + query_cols``.
-    Candidate and pair tables are broadcast when their counted size is at
-    most ``broadcast_rows``; otherwise they are joined by shuffle. With
-    broadcasts, the bound, the search and later per-query aggregations run
-    without any further shuffle.
+    Intermediate tables are written to the shared checkpoint folder, and Spark joins them by their
+    size: small location tables are sent to every task, larger ones are shuffled. Observations are
+    always shuffled, on site and month, and adaptive execution splits the busiest sites.
 
     Returns one row per (query, bag, neighbour entry) with the query columns,
     entry columns, ``d2`` (squared distance), ``distance``, ``before`` (draws of
@@ -221,7 +231,10 @@ def knn_site_time(
     site = ["e_lon", "e_lat"]
 
     bounds = queries.groupBy(*group_cols).agg(F.min("q_month").alias("q_min"), F.max("q_month").alias("q_max"))
-    cands, n_cands = _broadcast_if_small(time_nearest_candidates(entries, keys, k_max, bounds), broadcast_rows)
+    # Observations are always joined by shuffle: their table grows with the data and never passes through the driver.
+    cands = stored(time_nearest_candidates(entries, keys, k_max, bounds), "candidates")
+    gaps = stored(cands.where(F.col("nearest_first")).select(*keys, *site, "q_month", "gaps"), "month-gaps")
+    cands = cands.hint("merge")
 
     sites, _ = materialize(entries.select(*group_cols, *site).distinct())
     locs = queries.select(*group_cols, "q_lon", "q_lat").distinct()
@@ -241,18 +254,8 @@ def knn_site_time(
             ]
         return rows.groupBy(*by, "q_lon", "q_lat").agg(*cols)
 
-    window = F.floor((F.col("q_month") - F.lit(1)) / F.lit(window_months)).cast("int")
-    active, _ = materialize(
-        entries.select(
-            *group_cols, *site,
-            F.floor((F.col("e_month") - F.lit(1)) / F.lit(window_months)).cast("int").alias("_w"),
-        ).distinct()
-    )
-    loc_windows = queries.select(*group_cols, "q_lon", "q_lat", window.alias("_w")).distinct()
-    near_now = knn_planar(loc_windows, active, group_cols=[*group_cols, "_w"], query_cols=[], k=anchors, tie_cols=site)
-    anchor_now, _ = _broadcast_if_small(pivot(near_now, [*group_cols, "_w"], "_n"), broadcast_rows)
-    gaps = cands.where(F.col("nearest_first")).select(*keys, *site, "q_month", "gaps")
-    gaps, _ = _broadcast_if_small(gaps, broadcast_rows)
+    near_now = sites_reporting_near(queries, entries, group_cols, anchors, window_months)
+    anchor_now = stored(pivot(near_now, [*group_cols, "_w"], "_n"), "anchors")
 
     # One row per group and bag: bounded by the number of groups times the number of bags.
     bag_keys = F.broadcast(entries.select(*keys).distinct())
@@ -271,7 +274,7 @@ def knn_site_time(
     # time scale or k, so queries that share a probe point share them.
     probe_keys = [*keys, "q_lon", "q_lat", "q_month"]
     probes = todo.select(*probe_keys).distinct() if shared_probes else todo
-    probes = probes.withColumn("_w", window).join(anchor_now, [*group_cols, "q_lon", "q_lat", "_w"], "left")
+    probes = probes.withColumn("_w", _window_of(F.col("q_month"), window_months)).join(anchor_now, [*group_cols, "q_lon", "q_lat", "_w"], "left")
     helper = []
     for a in range(1, anchors + 1):
         lon, lat, gcol = f"_n{a}_lon", f"_n{a}_lat", f"_n{a}_g"
@@ -282,7 +285,7 @@ def knn_site_time(
         helper += [lon, lat]
     probes = probes.drop(*helper, "_w")
     if shared_probes:
-        probes, _ = _broadcast_if_small(probes, broadcast_rows)
+        probes = stored(probes, "probes")
         bounded = todo.join(probes, probe_keys, "left")
     else:
         bounded = probes
@@ -296,9 +299,7 @@ def knn_site_time(
     ).drop(*[c for a in range(1, anchors + 1) for c in (f"_n{a}_g", f"_n{a}_ds2")])
 
     # The bound table feeds both the pair list and the search: write it once.
-    t = time.time()
-    bounded, n_bounded = materialize(bounded)
-    log.debug("knn bound: %d query-bags (%.1fs)", n_bounded, time.time() - t)
+    bounded = stored(bounded, "bounded-queries")
 
     # Pass 2: probe the grid level whose cell is larger than the bound.
     u = F.sqrt(F.col("_u2")) * F.lit(1.0 + 1e-9)
@@ -322,7 +323,7 @@ def knn_site_time(
         .withColumn("_cy", F.floor(F.col("e_lat") / cell))
     )
     pairs = loc_cells.join(site_levels, [*group_cols, "_level", "_cx", "_cy"]).drop("_cx", "_cy")
-    pairs, _ = _broadcast_if_small(pairs, broadcast_rows)
+    pairs = stored(pairs, "location-sites")
 
     near = bounded.join(pairs, [*group_cols, "q_lon", "q_lat", "_level"])
     dx = F.col("q_lon") - F.col("e_lon")
@@ -330,10 +331,6 @@ def knn_site_time(
     near = near.where(F.col("_u2").isNull() | (dx * dx + dy * dy <= F.col("_u2")))
     found = dist2(near.join(cands, [*keys, *site, "q_month"]))
     within = F.col("_u2").isNull() | (F.col("d2") <= F.col("_u2"))
-    if log.isEnabledFor(logging.DEBUG):
-        t = time.time()
-        log.debug("knn pairs=%d joined=%d within=%d levels=%s (%.1fs)", pairs.count(), found.count(),
-                  found.where(within).count(), bounded.groupBy("_level").count().orderBy("_level").collect(), time.time() - t)
     found = found.where(within)
     w_ord = Window.partitionBy(*qkey).orderBy("d2", "tie")
     before = F.coalesce(F.sum("mult").over(w_ord.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("int")
@@ -378,11 +375,12 @@ def knn_planar(
             pairs = pairs.where(~((F.col("q_lon") == F.col("e_lon")) & (F.col("q_lat") == F.col("e_lat"))))
         w_all = Window.partitionBy(*qkey)
         w_ord = Window.partitionBy(*qkey).orderBy("_ds2", *tie_cols)
-        ranked = (
+        ranked = stored(
             pairs.withColumn("_total", F.count(F.lit(1)).over(w_all))
             .withColumn("rank", F.row_number().over(w_ord))
             .withColumn("_settled", F.lit(final) | (F.col("_total") >= F.lit(k)))
-            .persist(StorageLevel.MEMORY_AND_DISK)
+            .where(F.col("rank") <= F.lit(k)),
+            "nearest-points",
         )
         outputs.append(
             ranked.where(F.col("_settled") & (F.col("rank") <= F.lit(k)))
@@ -410,16 +408,15 @@ def knn_site_time_approx(
     bag_cols: list[str],
     query_cols: list[str],
     k_max: int,
-    sites_per_query: int = 2,
+    sites_per_query: int = 3,
+    window_months: int = 12,
     partitions: int | None = None,
-    broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Approximate kNN: the k nearest among the candidates of each query's nearest few sites.
 
     Same inputs and output layout as :func:`knn_site_time`, but only the
-    ``sites_per_query`` spatially nearest sites are searched, in one pass and
-    with no exactness bound. A true neighbour at a farther site is missed
-    when a nearer site's observations are far away in time.
+    ``sites_per_query`` nearest sites that report in the query's window of months are
+    searched, in one pass and with no exactness bound. A true neighbour at a farther site is missed.
     """
     spark = queries.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -427,19 +424,14 @@ def knn_site_time_approx(
     qkey = [*group_cols, *query_cols, *bag_cols]
     site = ["e_lon", "e_lat"]
     bounds = queries.groupBy(*group_cols).agg(F.min("q_month").alias("q_min"), F.max("q_month").alias("q_max"))
-    cands, _ = _broadcast_if_small(time_nearest_candidates(entries, keys, k_max, bounds), broadcast_rows)
-    sites, _ = materialize(entries.select(*group_cols, *site).distinct())
-    locs = queries.select(*group_cols, "q_lon", "q_lat").distinct()
-    near, _ = _broadcast_if_small(
-        knn_planar(locs, sites, group_cols=group_cols, query_cols=[], k=sites_per_query, tie_cols=site).select(
-            *group_cols, "q_lon", "q_lat", *site
-        ),
-        broadcast_rows,
-    )
+    cands = stored(time_nearest_candidates(entries, keys, k_max, bounds), "candidates").hint("merge")
+    near = stored(sites_reporting_near(queries, entries, group_cols, sites_per_query, window_months)
+                  .select(*group_cols, "_w", "q_lon", "q_lat", *site), "nearest-sites")
     bag_keys = F.broadcast(entries.select(*keys).distinct())
     base = queries.repartition(n_parts, *group_cols, *query_cols)
     todo = base.join(bag_keys, group_cols) if group_cols else base.crossJoin(bag_keys)
-    found = todo.join(near, [*group_cols, "q_lon", "q_lat"]).join(cands, [*keys, *site, "q_month"])
+    todo = todo.withColumn("_w", _window_of(F.col("q_month"), window_months))
+    found = todo.join(near, [*group_cols, "_w", "q_lon", "q_lat"]).drop("_w").join(cands, [*keys, *site, "q_month"])
     dt = F.col("c") * (F.col("q_month") - F.col("e_month")).cast("double")
     dx = F.col("q_lon") - F.col("e_lon")
     dy = F.col("q_lat") - F.col("e_lat")

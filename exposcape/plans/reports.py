@@ -193,7 +193,7 @@ def file_name_consistency_check(spark: SparkSession, base_dir: str, output_dir:
         .withColumn("_d", parse_ymd(F.col("date_local")))
         .withColumn("_code_bad", F.col("parameter_code") != F.col("_code"))
         .withColumn("_date_bad", F.col("_d").isNull())
-        .withColumn("_year_bad", F.col("_d").isNotNull() & (F.year("_d") != F.col("_year").cast("int")))
+        .withColumn("_year_bad", F.col("_d").isNotNull() & (F.year("_d") != F.col("_year").try_cast("int")))
     )
     reason = (
         F.when(F.col("_code_bad"), F.lit("code_mismatch"))

@@ -79,3 +79,14 @@ def test_planar_knn_equals_brute_force(spark):
         want = pts.assign(d2=d2).sort_values(["d2", "e_lon", "e_lat"]).head(3)
         g = got[got.qid == r.qid].sort_values("rank")
         assert list(zip(g.e_lon, g.e_lat)) == list(zip(want.e_lon, want.e_lat))
+
+
+def test_observations_are_never_broadcast(spark):
+    entries = spark.createDataFrame([("p", 0, float(i), 0.0, m, 10 * i + m, 1, 5.0) for i in range(4) for m in range(1, 6)],
+                                    "g string, bag int, e_lon double, e_lat double, e_month int, tie long, mult int, value double")
+    queries = spark.createDataFrame([("p", 1, 0.4, 0.0, 2, 1.0, 3)], "g string, qid int, q_lon double, q_lat double, q_month int, c double, k int")
+    found = knn.knn_site_time(queries, entries, group_cols=["g"], bag_cols=["bag"], query_cols=["qid"], k_max=3)
+    assert found.count() == 3
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "strategy=merge" in joins[0]  # the outermost join brings in the observations

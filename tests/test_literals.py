@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import math
+import os
 import zipfile
 
 import pytest
@@ -31,17 +32,15 @@ def test_mean_of_daily_means(spark):
     assert m["mean_value"] == 6.0 and m["max_value"] == 7.0
 
 
-def test_reference_unit_groups(spark):
-    # Literal groups: every group must give mean 7.5 and max 10 (seven rows into three days).
-    rows = [(10.0, 15.0, 1, 5.0, 10.0), (10.0, 15.0, 1, 10.0, 1.0), (20.0, 25.0, 2, 5.0, 10.0), (20.0, 25.0, 2, 10.0, 1.0),
-            (30.0, 35.0, 3, 5.0, 10.0), (30.0, 35.0, 3, 7.5, 1.0), (30.0, 35.0, 3, 10.0, 1.0)]
+def test_instruments_of_a_site_day_merge(spark):
+    # Site one reports twice on one day and once on the next; site two shares the day but not the place.
+    rows = [(-80.5, 1, 2.0, 9.0), (-80.5, 1, 6.0, 7.5), (-80.5, 2, 1.25, 1.5), (-81.0, 1, 3.0, 3.5)]
     df = spark.createDataFrame(
-        [("x", lon, lat, dt.date(2000, d, d), mean, mx) for lon, lat, d, mean, mx in rows],
+        [("x", lon, 41.0, dt.date(2003, 6, day), mean, top) for lon, day, mean, top in rows],
         "pollutant string, longitude double, latitude double, obs_date date, mean_value double, max_value double",
     )
-    days = rollups.daily_site_values(df).collect()
-    assert len(days) == 3
-    assert all(r["mean_value"] == 7.5 and r["max_value"] == 10.0 for r in days)
+    days = {(r["longitude"], r["obs_date"].day): (r["mean_value"], r["max_value"]) for r in rollups.daily_site_values(df).collect()}
+    assert days == {(-80.5, 1): (4.0, 9.0), (-80.5, 2): (1.25, 1.5), (-81.0, 1): (3.0, 3.5)}
 
 
 @pytest.mark.parametrize("m,year,month,lyear,lmonth", [(1, 1990, 1, 1990, 2), (12, 1990, 12, 1991, 1), (88, 1997, 4, 1997, 5), (312, 2015, 12, 2016, 1)])
@@ -167,20 +166,24 @@ def test_raw_line_rules(spark):
         ("raw/0/daily_44201_1995.csv", 5, _line(mx="NaN")),
         ("raw/0/daily_44201_1995.csv", 6, ",".join(_line().split(",")[:12])),
         ("raw/0/daily_44201_1995.csv", 7, _line(day="1995-02-30")),
+        ("raw/0/daily_44201_1995.csv", 8, ",,,,," + _line().split(",", 5)[5]),
+        ("raw/1/daily_44201_99999999999.csv", 2, _line()),
         ("raw/1/daily_99999_1995.csv", 2, _line()),
         ("raw/2/daily_44201_1989.csv", 2, _line()),
         ("raw/3/daily_88101_2000.csv", 1, HEADER),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
     parsed = {r["line_no"]: r for r in raw.parse_lines(df).collect()}
-    assert set(parsed) == {2, 3, 4, 5, 6, 7}
+    assert set(parsed) == {2, 3, 4, 5, 6, 7, 8}
+    assert parsed[8]["reason"] is None  # blank fields count as fields
     assert parsed[2]["reason"] is None and parsed[3]["reason"] is None
     assert parsed[2]["latitude"] == parsed[3]["latitude"] == 33.5
     assert parsed[2]["obs_date"] == dt.date(1995, 4, 3)
     assert parsed[4]["reason"] == "bad_mean" and parsed[5]["reason"] == "bad_max"
     assert parsed[6]["reason"] == "too_few_fields" and parsed[7]["reason"] == "bad_date"
     rejected = {r["file_name"]: r["reason"] for r in raw.rejected_files(df).collect()}
-    assert rejected == {"raw/1/daily_99999_1995.csv": "unknown_code", "raw/2/daily_44201_1989.csv": "year_out_of_range"}
+    assert rejected == {"raw/1/daily_99999_1995.csv": "unknown_code", "raw/2/daily_44201_1989.csv": "year_out_of_range",
+                        "raw/1/daily_44201_99999999999.csv": "year_out_of_range"}
 
 
 def test_archives_are_unzipped_on_executors(spark):
@@ -188,6 +191,7 @@ def test_archives_are_unzipped_on_executors(spark):
     with zipfile.ZipFile(buf, "w") as zf:
         zf.writestr("daily_88101_2000.csv", HEADER + "\n" + _line() + "\r\n" + _line(mean="0.04") + "\n")
         zf.writestr("README.txt", "made-up notes\n")
+        zf.writestr("older/daily_88101_2000.csv", HEADER + "\n" + _line(mean="9.9") + "\n")
     df = spark.createDataFrame([("raw/9/daily_88101_2000.zip", bytearray(buf.getvalue()))], "archive_name string, content binary")
     lines = raw.archive_lines(df).orderBy("line_no").collect()
     assert [(r["member_name"], r["line_no"]) for r in lines] == [("daily_88101_2000.csv", i) for i in (1, 2, 3)]
@@ -231,3 +235,16 @@ def test_raw_files_read_from_storage(spark, out_dir):
         f.write(buf.getvalue())
     lines = raw.read_daily_zips(spark, [f"{out_dir}/daily_44201_1995.zip"]).collect()
     assert [r["line_no"] for r in lines] == [1, 2]
+
+
+def test_score_files_are_files_and_are_replaced(spark, out_dir):
+    from exposcape.plans.tuning import read_scores, write_scores
+
+    schema = ("pollutant string, target string, folds int, neighbors int, power double, time_scale double, alpha double, bags int, "
+              "mare double, rmspe double")
+    rows = [("ozone", "max", 10, 3, 4.5, 0.1, 0.75, 3, 1 / 3, 2.5), ("pm25", "mean", 10, 3, 4.5, 0.2, 0.75, 3, 0.5, 7.0)]
+    for kept in (rows, rows[:1] + [(*rows[1][:-1], 8.0)]):
+        write_scores(spark.createDataFrame(kept, schema), f"{out_dir}/scores")
+        assert os.path.isfile(f"{out_dir}/scores/ozone_max_results.csv")
+        back = read_scores(spark, f"{out_dir}/scores").select(*[c.split()[0] for c in schema.split(", ")])
+        assert {tuple(r) for r in back.collect()} == set(kept)
