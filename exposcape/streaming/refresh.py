@@ -6,15 +6,13 @@ updates its own day and month. Restarts resume from the streaming checkpoint
 idempotent upsert by key or an overwrite of the batch's own folder, so a
 replayed batch neither loses nor double-counts rows.
 
-* :func:`start_monthly_refresh` keeps the monthly table current. State is kept
-  per site-month by ``applyInPandasWithState``: the per-day sum, count and
-  maximum of that month (at most 31 entries), from which the month's mean of
-  daily means and max of daily maxima are recomputed.
+* :func:`start_monthly_refresh` keeps the monthly table current: each batch adds
+  its partial sums per site-day, and the site-months it touched are recomputed.
 * :func:`start_daily_refresh` keeps the daily table current with Spark's own
   streaming aggregation (sum, count and max per site-day, update mode).
 * :func:`start_file_ingest` parses delivered raw files as they arrive.
-* :func:`merge_arrivals` merges batches of readings keyed by their arrival
-  date into a monthly table; a batch already merged is skipped.
+* :func:`merge_arrivals` merges deliveries into a monthly table in the same way; a
+  repeated delivery changes nothing.
 """
 
 from __future__ import annotations
@@ -22,12 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from exposcape.functions.dates import label_year, month_index
+from exposcape.functions.dates import month_index
 from exposcape.operators import rollups
 from exposcape.sources import raw
-from exposcape.streaming.keyed_table import path_exists, upsert
+from exposcape.streaming.keyed_table import upsert
 
 SITE = ["pollutant", "longitude", "latitude"]
 MONTH_KEY = [*SITE, "month_idx"]
@@ -35,74 +32,48 @@ DAY_KEY = [*SITE, "obs_date"]
 MONTHLY_COLS = [*MONTH_KEY, "max_value", "mean_value"]
 DAILY_COLS = [*DAY_KEY, "mean_value", "max_value", "n_readings"]
 
-MONTHLY_STATE = "days ARRAY<INT>, sums ARRAY<DOUBLE>, counts ARRAY<BIGINT>, maxes ARRAY<DOUBLE>"
-MONTHLY_OUT = "pollutant STRING, longitude DOUBLE, latitude DOUBLE, month_idx INT, max_value DOUBLE, mean_value DOUBLE"
-
-
-def _monthly_state_update():
-    """The per-site-month state function (a closure, shipped to executors by value)."""
-
-    def update(key, batches, state):
-        import pandas as pd
-
-        if state.exists:
-            days, sums, counts, maxes = state.get
-            acc = {int(d): [float(s), int(c), float(m)] for d, s, c, m in zip(days, sums, counts, maxes)}
-        else:
-            acc = {}
-        for pdf in batches:
-            g = pdf.groupby("day").agg(s=("mean_value", "sum"), c=("mean_value", "size"), m=("max_value", "max"))
-            for day, row in g.iterrows():
-                cur = acc.get(int(day))
-                if cur is None:
-                    acc[int(day)] = [float(row.s), int(row.c), float(row.m)]
-                else:
-                    cur[0] += float(row.s)
-                    cur[1] += int(row.c)
-                    cur[2] = max(cur[2], float(row.m))
-        days = sorted(acc)
-        state.update(
-            (days, [acc[d][0] for d in days], [acc[d][1] for d in days], [acc[d][2] for d in days])
-        )
-        daily_means = [acc[d][0] / acc[d][1] for d in days]
-        yield pd.DataFrame(
-            {
-                "pollutant": [key[0]],
-                "longitude": [key[1]],
-                "latitude": [key[2]],
-                "month_idx": [int(key[3])],
-                "max_value": [max(acc[d][2] for d in days)],
-                "mean_value": [sum(daily_means) / len(daily_means)],
-            }
-        )
+PARTIAL_COLS = ["sum_mean", "n", "max_value", "last_loaded_at"]
 
-    return update
 
+def merge_part(readings: DataFrame, table_path: str, part: str) -> None:
+    """Merge one delivery of readings into the monthly table at ``table_path``; merging it again changes nothing.
 
-def monthly_updates(readings: DataFrame) -> DataFrame:
-    """Streaming site-month rows, re-emitted whenever a new reading touches the month."""
-    valid = rollups.valid_readings(readings).select(
-        *SITE,
-        month_index(F.col("obs_date")).alias("month_idx"),
-        F.dayofmonth("obs_date").alias("day"),
-        "mean_value",
-        "max_value",
-    )
-    return valid.groupBy(*MONTH_KEY).applyInPandasWithState(
-        _monthly_state_update(), MONTHLY_OUT, MONTHLY_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    ``daily`` keeps the partial sums of every site-day per delivery, ``monthly`` the
+    site-months that each delivery touched, computed over all deliveries so far. A delivery writes
+    only folders of its own, so a merge that was stopped at any point is simply run again.
+    """
+    spark = readings.sparkSession
+    partial = rollups.valid_readings(readings).groupBy(*DAY_KEY).agg(
+        F.sum("mean_value").alias("sum_mean"), F.count(F.lit(1)).alias("n"), F.max("max_value").alias("max_value"),
+        F.max("loaded_at").alias("last_loaded_at"))
+    own = f"{table_path}/daily/part={part}"
+    partial.withColumn("year", F.year("obs_date")).repartition("pollutant", "year").write.mode("overwrite").partitionBy(
+        "pollutant", "year").parquet(own)
+    schema = "pollutant string, year int, longitude double, latitude double, obs_date date, sum_mean double, n long, max_value double, last_loaded_at timestamp"
+    month = month_index(F.col("obs_date")).alias("month_idx")
+    touched = spark.read.schema(schema).parquet(own).select(*SITE, "year", month).distinct()
+    parts = spark.read.schema(f"part string, {schema}").parquet(f"{table_path}/daily").select(*DAY_KEY, "year", month, *PARTIAL_COLS)
+    days = parts.join(touched, [*MONTH_KEY, "year"], "left_semi").groupBy(*DAY_KEY, "month_idx").agg(
+        F.sum("sum_mean").alias("sum_mean"), F.sum("n").alias("n"), F.max("max_value").alias("max_value"),
+        F.max("last_loaded_at").alias("last_loaded_at"))
+    months = days.groupBy(*MONTH_KEY).agg(
+        F.max("max_value").alias("max_value"), F.avg(F.col("sum_mean") / F.col("n")).alias("mean_value"),
+        F.count(F.lit(1)).cast("int").alias("n_days"), F.max("last_loaded_at").alias("last_loaded_at"),
+        F.sum("n").alias("n_readings"))
+    months.write.mode("overwrite").parquet(f"{table_path}/monthly/part={part}")
 
 
-def start_monthly_refresh(readings: DataFrame, table_path: str, checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
-    """Maintain the monthly table at ``table_path`` from a stream of monitor readings."""
+def read_merged_monthly(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current row of every site-month: the one that rests on the most readings."""
+    values = ["max_value", "mean_value", "n_days", "last_loaded_at"]
+    rows = spark.read.parquet(f"{table_path}/monthly").groupBy(*MONTH_KEY).agg(F.max_by(F.struct(*values), "n_readings").alias("row"))
+    return rows.select(*MONTH_KEY, *[F.col("row")[v].alias(v) for v in values])
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn("year", label_year(F.col("month_idx"))), table_path, MONTH_KEY, ["pollutant", "year"])
 
+def start_monthly_refresh(readings: DataFrame, table_path: str, checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Maintain the monthly table at ``table_path`` from a stream of monitor readings."""
     return (
-        monthly_updates(readings)
-        .writeStream.outputMode("update")
-        .foreachBatch(sink)
+        readings.writeStream.foreachBatch(lambda batch, batch_id: merge_part(batch, table_path, f"batch-{batch_id}"))
         .option("checkpointLocation", checkpoint_path)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -166,74 +137,13 @@ def arrival_date(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
-def merge_arrivals(spark: SparkSession, readings: DataFrame, table_path: str) -> int:
-    """Merge readings, batched by the UTC date of ``loaded_at``, into a monthly table.
+def merge_arrivals(readings: DataFrame, table_path: str) -> None:
+    """Merge the readings of one or more arrival dates into a monthly table.
 
-    Keeps per site-day partial sums under ``<table_path>/daily`` and the
-    monthly rows under ``<table_path>/monthly`` (max_value, mean_value,
-    n_days, last_loaded_at), and the merged arrival dates under
-    ``<table_path>/merged``. Dates already merged are skipped, so merging the
-    same batch again changes nothing. Only site-days and site-months touched
-    by the batch are recomputed. Returns the number of new arrival dates.
+    The delivery is known by its content: the same rows again change nothing, and
+    other rows of a date already merged, such as the second part of a day, are added.
     """
-    log_path = f"{table_path}/merged"
-    batch = readings.withColumn("arrival", arrival_date(F.col("loaded_at")))
-    if path_exists(spark, log_path):
-        batch = batch.join(F.broadcast(spark.read.parquet(log_path)), "arrival", "left_anti")
-    batch = batch.checkpoint(eager=True)
-    arrivals = batch.select("arrival").distinct().checkpoint(eager=True)
-    n_new = arrivals.count()
-    if n_new == 0:
-        return 0
-    valid = rollups.valid_readings(batch)
-    part = valid.groupBy(*DAY_KEY).agg(
-        F.sum("mean_value").alias("sum_mean"),
-        F.count(F.lit(1)).alias("n"),
-        F.max("max_value").alias("max_value"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    ).withColumn("year", F.year("obs_date"))
-    daily_path = f"{table_path}/daily"
-    if path_exists(spark, daily_path):
-        # Only the touched (pollutant, year) partitions are read (partition pruning on the semi join).
-        touched_parts = F.broadcast(part.select("pollutant", "year").distinct())
-        old = (
-            spark.read.parquet(daily_path)
-            .join(touched_parts, ["pollutant", "year"], "left_semi")
-            .join(part.select(*DAY_KEY), DAY_KEY, "left_semi")
-        )
-        both = part.unionByName(old.select(*part.columns))
-        part = both.groupBy(*DAY_KEY, "year").agg(
-            F.sum("sum_mean").alias("sum_mean"),
-            F.sum("n").alias("n"),
-            F.max("max_value").alias("max_value"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-        )
-    part = part.checkpoint(eager=True)
-    upsert(part, daily_path, DAY_KEY, ["pollutant", "year"])
-    touched = part.select(*SITE, month_index(F.col("obs_date")).alias("month_idx")).distinct()
-    touched_years = F.broadcast(touched.select("pollutant", label_year(F.col("month_idx")).alias("year")).distinct())
-    days = (
-        spark.read.parquet(daily_path)
-        .join(touched_years, ["pollutant", "year"], "left_semi")
-        .withColumn("month_idx", month_index(F.col("obs_date")))
-    )
-    months = (
-        days.join(touched, MONTH_KEY, "left_semi")
-        .groupBy(*MONTH_KEY)
-        .agg(
-            F.max("max_value").alias("max_value"),
-            F.avg(F.col("sum_mean") / F.col("n")).alias("mean_value"),
-            F.count(F.lit(1)).cast("int").alias("n_days"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-        )
-        .withColumn("year", label_year(F.col("month_idx")))
-    )
-    upsert(months, f"{table_path}/monthly", MONTH_KEY, ["pollutant", "year"])
-    arrivals.write.mode("append").parquet(log_path)
-    return n_new
-
-
-def read_merged_monthly(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(f"{table_path}/monthly").select(
-        *MONTH_KEY, "max_value", "mean_value", "n_days", "last_loaded_at"
-    )
+    row = F.xxhash64(*sorted(readings.columns)).cast("decimal(38,0)")
+    count, total = readings.agg(F.count(F.lit(1)), F.sum(row)).first()
+    if count:
+        merge_part(readings, table_path, f"rows-{count}-{int(total) % 2**64:x}" if total is not None else f"rows-{count}")

@@ -6,6 +6,8 @@ import datetime as dt
 import tempfile
 
 import pandas as pd
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from exposcape.operators import rollups
@@ -49,7 +51,7 @@ def test_monthly_refresh_equals_batch_cleaning(spark):
     for _ in range(2):  # a second start finds nothing new and changes nothing
         stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/landing")
         refresh.start_monthly_refresh(stream, f"{work}/monthly", f"{work}/ckpt").awaitTermination()
-    got = spark.read.parquet(f"{work}/monthly").select(*refresh.MONTHLY_COLS).toPandas()
+    got = refresh.read_merged_monthly(spark, f"{work}/monthly").select(*refresh.MONTHLY_COLS).toPandas()
     want = rollups.monthly_from_readings(df).select(*refresh.MONTHLY_COLS).toPandas()
     assert_frames_match(got, want, refresh.MONTH_KEY, rel=1e-12)
 
@@ -65,14 +67,28 @@ def test_daily_refresh_equals_batch_merge(spark):
     assert_frames_match(got, want, refresh.DAY_KEY, rel=1e-12)
 
 
-def test_arrival_merges_are_idempotent(spark):
+def test_arrival_merges_survive_stops_repeats_and_split_days(spark, monkeypatch):
     work = tempfile.mkdtemp(prefix="exposcape-merge-")
     df = _readings(spark)
-    first = df.where(F.col("loaded_at") < F.lit(dt.datetime(2001, 1, 1)))
-    rest = df.where(F.col("loaded_at") >= F.lit(dt.datetime(2001, 1, 1)))
-    assert refresh.merge_arrivals(spark, first, work) > 0
-    assert refresh.merge_arrivals(spark, first, work) == 0
-    refresh.merge_arrivals(spark, rest, work)
+    early = F.col("loaded_at") < F.lit(dt.datetime(2001, 1, 1))
+    parts = [df.where(early & (F.col("poc") == 1)), df.where(early & (F.col("poc") == 2)), df.where(~early)]  # one arrival day comes in two parts
+    write = DataFrameWriter.parquet
+    for part in parts:
+        for allowed in (0, 1):  # stopped before its first and before its second write
+            left = [allowed]
+
+            def stopping(self, path, left=left, **options):
+                if not left[0]:
+                    raise InterruptedError(path)
+                left[0] -= 1
+                write(self, path, **options)
+
+            monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+            with pytest.raises(InterruptedError):
+                refresh.merge_arrivals(part, work)
+            monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        refresh.merge_arrivals(part, work)
+    refresh.merge_arrivals(parts[0], work)
     got = refresh.read_merged_monthly(spark, work).toPandas()
     want = rollups.monthly_from_readings(df).toPandas()
     assert_frames_match(got[list(want.columns)], want, refresh.MONTH_KEY, rel=1e-12)
