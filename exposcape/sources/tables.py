@@ -9,6 +9,7 @@ MONITOR_READINGS = "monitor_readings"
 DAILY_FILES = "daily_files"
 DAILY_ARCHIVES = "daily_archives"
 BLOCK_CENTROIDS = "block_centroids"
+COUNTY_BLOCKS = "county_blocks"
 MODEL_SETTINGS = "model_settings"
 GRID_VALUES = "grid_values"
 SCORE_FILES = "score_files"
@@ -35,6 +36,10 @@ def block_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, BLOCK_CENTROIDS)
 
 
+def county_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, COUNTY_BLOCKS)
+
+
 def model_settings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, MODEL_SETTINGS)
 
