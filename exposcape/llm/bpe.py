@@ -102,13 +102,13 @@ class Vocabulary:
     def __init__(self, content: str):
         spec = json.loads(content)
         model, self.special = spec["model"], {t["content"]: t["id"] for t in spec["added_tokens"]}
-        vocab, end = model["vocab"], model["end_of_word_suffix"] or ""
+        vocab, self.end = model["vocab"], model["end_of_word_suffix"]
         self.merges = Merges([(vocab[a], vocab[b]) for a, b in model["merges"]], [vocab[a + b] for a, b in model["merges"]])
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the vocabulary
         letters = [chr(b) for b in shown] + [chr(256 + i) for i in range(256 - len(shown))]
         letters = dict(zip(shown + [b for b in range(256) if b not in shown], letters, strict=True))
         self.inner = np.array([vocab[letters[b]] for b in range(256)])
-        self.last = np.array([vocab[letters[b] + end] for b in range(256)])
+        self.last = np.array([vocab[letters[b] + self.end] for b in range(256)])
         self.tokens = {i: t for t, i in (vocab | self.special).items()}
         rules = Tokenizer.from_str(content)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str

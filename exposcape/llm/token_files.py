@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from exposcape.llm.common import by_batch
-from exposcape.llm.words import PerWorker, PieceIds, tokenizer_json
+from exposcape.llm.bpe import Vocabulary
+from exposcape.llm.common import by_batch, written
+from exposcape.llm.words import PerWorker, tokenizer_json
 
 BLOCK = 128
 #: Differences stored in a block's packed part: the block's width is that of the 116th smallest of 128.
@@ -74,12 +75,22 @@ def unpack(record: dict[str, bytes], first: int, count: int) -> np.ndarray:
     return ids[first - begin * BLOCK :][:count]
 
 
-def _library_encoder(content: str) -> PieceIds:
-    """The tokenizers library behind the store of known pieces; only new pieces are encoded."""
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return PieceIds(lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes())
+class LibraryVocabulary(Vocabulary):
+    """Has the tokenizers library encode all new words in one call; a word ends with the token that holds its suffix."""
+
+    def __init__(self, content: str):
+        super().__init__(content)
+        self.library = Tokenizer.from_str(content)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.closing = np.zeros(max(self.tokens) + 1, dtype=bool)
+        self.closing[[i for i, token in self.tokens.items() if token.endswith(self.end)]] = True
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        ids = np.array(self.library.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
+        stops = 4 * (np.flatnonzero(self.closing[ids]) + 1)
+        flat = ids.tobytes()
+        return [flat[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True)]
 
 
 RECORD = (f"shard int, shard_start long, n_ids long, doc_ids array<long>, lengths array<long>, "
@@ -88,10 +99,10 @@ RECORD = (f"shard int, shard_start long, n_ids long, doc_ids array<long>, length
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = END_ID) -> None:
     """Encode every text, append ``end_id`` and write the stream under ``path`` in ascending ``doc_id`` order."""
-    encoder = PerWorker(docs.sparkSession, tokenizer_json(tokenizer_file), _library_encoder)
+    encoder = PerWorker(docs.sparkSession, tokenizer_json(tokenizer_file), LibraryVocabulary)
 
     def records(batches):
-        pieces, shard, start = encoder.get(), TaskContext.get().partitionId(), 0
+        vocabulary, shard, start = encoder.get(), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
 
         def record(doc_ids, streams):
@@ -102,9 +113,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
 
         doc_ids, streams, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), vocabulary.encode(texts), strict=True):
                 doc_ids.append(doc_id)
-                streams.append(pieces.of_text(text.as_py() or "") + end)
+                streams.append(ids + end)
                 held += len(streams[-1]) // 4
                 if held >= RECORD_IDS:
                     yield record(doc_ids, streams)
@@ -136,7 +148,7 @@ def token_file_checksums(files: DataFrame) -> DataFrame:
 def _decoded(files: DataFrame, result, column: str, kind: pa.DataType) -> DataFrame:
     # One row per shard, so the running total is over few rows.
     shards = files.groupBy("shard").agg(F.sum("n_ids").alias("held"))
-    before = shards.select("shard", (F.sum("held").over(Window.orderBy("shard")) - F.col("held")).alias("before"))
+    before = written(shards.select("shard", (F.sum("held").over(Window.orderBy("shard")) - F.col("held")).alias("before")), "shard-starts")
 
     def work(batches):
         for batch in batches:
