@@ -114,7 +114,8 @@ class Vocabulary:
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.pieces = PieceIds(self._encode_alone)
+        self.pieces = PieceIds()
+        self.known: dict[str, bytes] = {}  # words, which many pieces share
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of words that are merged on their own."""
@@ -148,19 +149,17 @@ class Vocabulary:
         special = {p: self.parts.split(p) for p in pieces if self.parts and self.parts.search(p)}
         plain = list({part for p in pieces for part in special.get(p, (p,)) if part and part not in self.special})
         cut = [self.cut(piece) for piece in self.normalize(" ".join(plain)).split(" ")] if plain else []
-        words = list({word for piece in cut for word in piece})
-        ids = dict(zip(words, self.encode_words(words), strict=True)) if words else {}
-        found = {piece: b"".join([ids[w] for w in parts]) for piece, parts in zip(plain, cut, strict=True)}
+        if len(self.known) >= self.pieces.kept:
+            self.known.clear()
+        if words := list({word for piece in cut for word in piece}.difference(self.known)):
+            self.known.update(zip(words, self.encode_words(words), strict=True))
+        found = {piece: b"".join([self.known[w] for w in parts]) for piece, parts in zip(plain, cut, strict=True)}
         ids_of = {t: np.array([i], dtype="<u4").tobytes() for t, i in self.special.items()} | {"": b""}
         return found | {"": b""} | {p: b"".join(ids_of[x] if x in ids_of else found[x] for x in parts) for p, parts in special.items()}
 
-    def _encode_alone(self, piece: str) -> bytes:
-        return self.encode_pieces([piece])[piece]
-
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each whole text as little-endian unsigned 32-bit integers; new pieces are encoded together."""
-        self.pieces.learn(texts, self.encode_pieces)
-        return map(self.pieces.of_text, texts)
+        return self.pieces.of_texts(texts, self.encode_pieces)
 
     def decode(self, ids: bytes) -> str:
         """The tokens of the ids, joined by blanks; the file format defines no other decoder."""

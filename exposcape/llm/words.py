@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import SparkSession
 
 #: Pieces kept per worker (some 200 bytes each); beyond it the worker starts afresh.
 KEPT_PIECES = 700_000
+TEXTS_AT_ONCE = 500
 #: Control characters at which ``str.split`` cuts although Unicode counts them as no white space.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -27,31 +28,22 @@ def pieces_of(text: str) -> list[str]:
 
 
 class PieceIds(dict):
-    """Maps a piece to its ids as little-endian unsigned 32-bit integers, computing what it lacks."""
+    """Maps the pieces met so far to their ids as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, encode: Callable[[str], bytes], kept: int = KEPT_PIECES):
+    def __init__(self, kept: int = KEPT_PIECES):
         super().__init__()
-        self.encode, self.kept = encode, kept
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.kept:
-            self.clear()
-        self[piece] = ids = self.encode(piece)
-        return ids
-
-    def learn(self, texts: list[str], encode_all: Callable[[list[str]], dict[str, bytes]]) -> None:
-        """Add all new pieces of ``texts`` at once."""
-        if len(self) >= self.kept:
-            self.clear()
-        new: set[str] = set()
-        for text in texts:
-            new.update(pieces_of(text))
-        if new := new.difference(self):
-            self.update(encode_all(list(new)))
-
-    def of_text(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        return b"".join(map(self.__getitem__, pieces_of(text)))
+        self.kept = kept
+
+    def of_texts(self, texts: list[str], encode_all: Callable[[list[str]], dict[str, bytes]]) -> Iterator[bytes]:
+        """The ids of each whole text; the new pieces of some hundred texts are encoded together."""
+        for begin in range(0, len(texts), TEXTS_AT_ONCE):
+            pieces = [pieces_of(text) for text in texts[begin : begin + TEXTS_AT_ONCE]]
+            if len(self) >= self.kept:
+                self.clear()
+            if new := set().union(*pieces).difference(self):
+                self.update(encode_all(list(new)))
+            for found in pieces:
+                yield b"".join(map(self.__getitem__, found))
 
 
 def tokenizer_json(file: str | None = None) -> str:
