@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from exposcape.llm.common import by_batch
-from exposcape.llm.words import PerWorker, PieceIds, tokenizer_json
+from exposcape.llm.words import TEXTS_AT_ONCE, PerWorker, PieceIds, tokenizer_json
 
 NO_MERGE = np.iinfo(np.int64).max
 BEYOND_LATIN = "\u0250"
@@ -186,7 +186,8 @@ def _coded(docs: DataFrame, tokenizer_file: str | None, result, schema: str, typ
 
     def work(batches):
         words = vocabulary.get()
-        for batch in batches:
+        # Small batches out: ids and decoded texts are larger than the texts that come in.
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             rows = []
             for ids in words.encode([text or "" for text in batch.column("text").to_pylist()]):
                 rows.append(result(ids, words.decode(ids)))

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 #: Pieces kept per worker (some 200 bytes each); beyond it the worker starts afresh.
-KEPT_PIECES = 700_000
+KEPT_PIECES = 400_000
 TEXTS_AT_ONCE = 500
 #: Control characters at which ``str.split`` cuts although Unicode counts them as no white space.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
