@@ -91,7 +91,7 @@ def in_order(sought: list[int], among: list[int]) -> int:
 
 
 def word_weights(hashed: DataFrame) -> np.ndarray:
-    """Inverse document frequency per bucket over all documents; words in over half of them weigh nothing."""
+    """Inverse document frequency per bucket over all documents; above zero even for a word that all of them hold."""
 
     def work(batches):
         held = np.zeros(BUCKETS, dtype=np.int64)
@@ -104,7 +104,7 @@ def word_weights(hashed: DataFrame) -> np.ndarray:
     counted = by_batch(hashed.select("words"), work, "bucket long, docs long").groupBy("bucket").agg(F.sum("docs").alias("docs")).toPandas()
     held = np.full(BUCKETS, 0.5)
     held[counted["bucket"]] = counted["docs"]
-    return np.maximum(0.0, np.log(max(hashed.count(), 1) / (2 * held)))
+    return np.log1p(max(hashed.count(), 1) / held)
 
 
 def latent_space(items: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.ndarray:

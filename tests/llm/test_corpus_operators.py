@@ -69,6 +69,17 @@ def test_leaks_are_found_verbatim_and_reworded(spark, docs, empty):
     assert decontamination.find_leaks(empty, benchmark).count() == decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_however_many_documents_hold_them(spark):
+    rng = random.Random(9)
+    # Benchmark questions made up for the test.
+    items = [(i, " ".join("".join(rng.choices("bcdfglmnoprstuaei", k=6)) for _ in range(n))) for i, n in enumerate((16, 30, 58))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for n_docs, holding in ((1, 1), (2, 1), (40, 30), (40, 40)):
+        texts = [(d, " ".join([prose(rng, "en", 40 + d), *(text for _, text in items if d < holding), prose(rng, "en", 30)])) for d in range(n_docs)]
+        found = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark)
+        assert {(r.doc_id, r.item_id) for r in found.collect()} == {(d, i) for d in range(holding) for i in range(3)}
+
+
 def test_longest_common_subsequence():
     assert decontamination.in_order([1, 2, 3, 2], [2, 9, 3, 1, 2]) == 3
     assert decontamination.in_order([], [1]) == decontamination.in_order([1], []) == 0
