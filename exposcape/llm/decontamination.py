@@ -7,6 +7,10 @@ is projected into the same space; windows close to an item by cosine are candida
 and a candidate counts only if the item's words, and the words of its answer, appear
 there in order (longest common subsequence).
 
+Items no longer than a window would be drowned by the words around them. They are looked
+up by their rarest words instead, and compared with stretches of about their own length;
+this finds every stretch that holds enough of an item's words in order.
+
 Defined cases: null or empty texts and items match nothing; documents with a null id
 are never reported; repeated rows are reported once; an empty table gives an empty result.
 """
@@ -27,7 +31,7 @@ from exposcape.llm.common import by_batch, written
 BUCKETS = 1 << 16
 RANK = 64
 POWER_STEPS = 2
-#: Windows are two steps long, so every passage of a step and more fills half a window.
+#: Windows are two steps long, so every passage longer than a window fills three quarters of one.
 STEP = 12
 MIN_COSINE = 0.5
 #: Share of an item, or of the part that fits a window, that a candidate window must cover.
@@ -37,6 +41,10 @@ MIN_OVERLAP = 0.7
 MIN_ANSWER = 0.5
 #: Items compared in one pass over the corpus; a larger benchmark takes several passes.
 ITEMS_PER_PASS = 20_000
+#: Items of up to so many words are searched by their rarest words.
+SHORT = 2 * STEP
+#: Rare words of a short item that must stand close together before its words are compared.
+TOGETHER = 5
 KEPT_WORDS = 500_000
 
 NOT_WORD = re.compile(r"[\W_]+")
@@ -47,14 +55,14 @@ def plain(word: str) -> str:
     return NOT_WORD.sub("", word.lower())
 
 
-class Buckets(dict):
-    """Maps a raw word to its hash bucket as two bytes, or to none if it has no letter or digit."""
+class Hashes(dict):
+    """Maps a raw word to its hash as four bytes, or to none if it has no letter or digit."""
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
         clean = plain(word)
-        self[word] = found = (zlib.crc32(clean.encode()) % BUCKETS).to_bytes(2, "little") if clean else b""
+        self[word] = found = zlib.crc32(clean.encode()).to_bytes(4, "little") if clean else b""
         return found
 
     def of(self, text: str) -> bytes:
@@ -62,16 +70,21 @@ class Buckets(dict):
 
 
 def numbers(hashed: bytes) -> np.ndarray:
-    return np.frombuffer(hashed, dtype="<u2").astype(np.int64)
+    return np.frombuffer(hashed, dtype="<u4")
+
+
+def buckets(words: np.ndarray) -> np.ndarray:
+    """The bucket of each hashed word, for weights and projections."""
+    return (words & (BUCKETS - 1)).astype(np.int64)
 
 
 def hashed_words(texts: DataFrame, id_column: str, name: str) -> DataFrame:
-    """``(id, words)``: the hashed words of every whole text, two bytes each, written once for the passes to come."""
+    """``(id, words)``: the hashed words of every whole text, four bytes each, written once for the passes to come."""
 
     def work(batches):
-        buckets = Buckets()
+        hashes = Hashes()
         for batch in batches:
-            words = [buckets.of(text or "") for text in batch.column("text").to_pylist()]
+            words = [hashes.of(text or "") for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(words, pa.binary())], names=["id", "words"])
 
     columns = texts.select(F.col(id_column).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
@@ -97,7 +110,7 @@ def word_weights(hashed: DataFrame) -> np.ndarray:
         held = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
             for words in batch.column("words").to_pylist():
-                held[np.unique(numbers(words))] += 1
+                held[np.unique(buckets(numbers(words)))] += 1
         used = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], names=["bucket", "docs"])
 
@@ -122,7 +135,7 @@ def latent_space(items: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.
             product = np.zeros((BUCKETS, rank), dtype=np.float32)
             for batch in batches:
                 for words in batch.column("words").to_pylist():
-                    used, times = np.unique(numbers(words), return_counts=True)
+                    used, times = np.unique(buckets(numbers(words)), return_counts=True)
                     row = times * weights[used]
                     row = (row / max(np.linalg.norm(row), 1e-9)).astype(np.float32)
                     product[used] += np.outer(row, row @ basis[used])
@@ -150,20 +163,87 @@ def _answer(text: str) -> str:
     return sentences[-1] if sentences else ""
 
 
+class ShortMatcher:
+    """Finds items of a few words in whole texts.
+
+    An item is found where a stretch of a quarter more words than its own holds ``MIN_OVERLAP``
+    of them in order. Of n words m must then be there, so at least k of the n - m + k rarest are:
+    only places with k of these close together are compared.
+    """
+
+    def __init__(self, items: list[tuple[int, list[int], list[int]]], weights: np.ndarray):
+        self.items = items
+        lengths = np.array([len(sought) for _, sought, _ in items], dtype=np.int64)
+        self.reach = lengths * 5 // 4
+        needed = np.ceil(MIN_OVERLAP * lengths - 1e-9).astype(np.int64)
+        self.together = np.minimum(needed, TOGETHER)
+        self.counts = np.unique(self.together).tolist()
+        rare = [sorted(sought, key=lambda word: -weights[word % BUCKETS])[: len(sought) - m + k]
+                for (_, sought, _), m, k in zip(items, needed.tolist(), self.together.tolist(), strict=True)]
+        pairs = np.array(sorted({(word, i) for i, words in enumerate(rare) for word in words}), dtype=np.int64).reshape(-1, 2)
+        self.holders = pairs[:, 1]
+        self.words, self.first, self.times = np.unique(pairs[:, 0], return_index=True, return_counts=True)
+        self.sought = np.zeros(BUCKETS, dtype=bool)
+        self.sought[self.words % BUCKETS] = True
+
+    def candidates(self, words: np.ndarray) -> set[tuple[int, int, int]]:
+        """``(item, first, last)``: places of rare words of an item that stand close together."""
+        found: set[tuple[int, int, int]] = set()
+        block = 1 << 13
+        for begin in range(0, len(words), block):
+            part = words[begin : begin + block + SHORT * 5 // 4]
+            at = np.flatnonzero(self.sought[part & (BUCKETS - 1)])
+            known = np.minimum(np.searchsorted(self.words, part[at]), len(self.words) - 1)
+            same = self.words[known] == part[at]
+            at, known = at[same], known[same]
+            times = self.times[known]
+            offsets = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            item, place = self.holders[np.repeat(self.first[known], times) + offsets], np.repeat(at, times)
+            order = np.argsort(item, kind="stable")
+            item, place = item[order], place[order]
+            for k in self.counts:
+                if len(item) < k:
+                    break
+                last = slice(k - 1, None)
+                head = slice(None, len(item) - k + 1)
+                near = (self.together[item[head]] == k) & (item[head] == item[last]) & (place[last] - place[head] < self.reach[item[head]])
+                found.update(zip(item[head][near].tolist(), (begin + place[head][near]).tolist(), (begin + place[last][near]).tolist(), strict=True))
+        return found
+
+    def leaks(self, words: np.ndarray) -> dict[int, float]:
+        """The items that a text contains, with the share of their words found in order."""
+        found: dict[int, float] = {}
+        for item, first, last in self.candidates(words) if self.items else ():
+            name, sought, answer = self.items[item]
+            reach = int(self.reach[item])
+            begin = max(0, last - reach + 1)
+            region = words[begin : first + reach].tolist()
+            least = max(MIN_OVERLAP * len(sought), found.get(name, 0) * len(sought) + 1e-9)
+            if in_order(sought, region) < least:
+                continue
+            most = max(in_order(sought, region[i : i + reach]) for i in range(first - begin + 1))
+            around = words[max(0, begin - SHORT - len(answer)) : first + reach + SHORT + len(answer)].tolist()
+            if most >= least and in_order(answer, around) >= MIN_ANSWER * len(answer):
+                found[name] = most / len(sought)
+        return found
+
+
 class Matcher:
     """Compares whole texts with a block of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, str, str]], projection: np.ndarray):
-        self.projection, self.informative, words = projection, projection.any(axis=1), Buckets().of
-        self.items = [(i, numbers(words(text)).tolist(), numbers(words(answer)).tolist()) for i, text, answer in items]
-        vectors = np.array([projection[sought].sum(axis=0) for _, sought, _ in self.items])
+    def __init__(self, items: list[tuple[int, str, str]], projection: np.ndarray, weights: np.ndarray):
+        self.projection, self.informative, words = projection, projection.any(axis=1), Hashes().of
+        hashed = [(i, numbers(words(text)).tolist(), numbers(words(answer)).tolist()) for i, text, answer in items]
+        self.short = ShortMatcher([item for item in hashed if 0 < len(item[1]) <= SHORT], weights)
+        self.items = [item for item in hashed if len(item[1]) > SHORT]
+        vectors = np.array([projection[buckets(np.array(sought))].sum(axis=0) for _, sought, _ in self.items]).reshape(-1, projection.shape[1])
         norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
         self.vectors = (vectors / norms[:, None]).T
-        lengths = np.array([max(len(words), 1) for _, words, _ in self.items])
+        lengths = np.array([len(words) for _, words, _ in self.items])
         self.least = MIN_SHARE * norms * np.minimum(1, 2 * STEP / lengths)
 
     def candidates(self, ids: np.ndarray) -> set[tuple[int, int]]:
-        """``(step, item)`` of all windows close to an item: by cosine, and by the share of the item they cover."""
+        """``(step, item)`` of all windows close to a longer item: by cosine, and by the share of the item they cover."""
         found: set[tuple[int, int]] = set()
         block = STEP * 4096
         for begin in range(0, len(ids), block):
@@ -183,12 +263,12 @@ class Matcher:
 
     def leaks(self, ids: np.ndarray) -> dict[int, float]:
         """The items that a text, given by its hashed words, contains, with the share of their words found in order."""
-        found: dict[int, float] = {}
-        for step, item in self.candidates(ids):
+        found = self.short.leaks(ids)
+        for step, item in self.candidates(buckets(ids)) if self.items else ():
             name, sought, answer = self.items[item]
             begin, reach = step * STEP, len(sought) * 5 // 4
             region = ids[max(0, begin - reach) : begin + 2 * STEP + reach].tolist()
-            share = in_order(sought, region) / max(len(sought), 1)
+            share = in_order(sought, region) / len(sought)
             if share >= MIN_OVERLAP and share > found.get(name, 0) and in_order(answer, region) >= MIN_ANSWER * len(answer):
                 found[name] = share
         return found
@@ -204,20 +284,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = written(items.where("item_id IS NOT NULL AND trim(text) <> ''").distinct(), "benchmark-items")
     hashed = hashed_words(docs, "doc_id", "document-words")
     weights = word_weights(hashed)
-    projection = (latent_space(hashed_words(items, "item_id", "item-words"), weights) * weights[:, None]).astype(np.float32)
+    longer = hashed_words(items, "item_id", "item-words").where(F.length("words") > 4 * SHORT)
+    projection = (latent_space(longer, weights) * weights[:, None]).astype(np.float32)
     texts = hashed.where("id IS NOT NULL").withColumnRenamed("id", "doc_id")
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
     found = None
     for turn in range(passes):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).collect()
         block = [(r.item_id, r.text, r.answer or _answer(r.text)) for r in block]
-        part = _search(texts, block, projection) if block else texts.selectExpr("doc_id", "0L item_id", "0D overlap").limit(0)
+        part = _search(texts, block, projection, weights) if block else texts.selectExpr("doc_id", "0L item_id", "0D overlap").limit(0)
         found = part if found is None else found.unionByName(part)
     return found.groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
 
 
-def _search(texts: DataFrame, items: list[tuple[int, str, str]], projection: np.ndarray) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast((items, projection))
+def _search(texts: DataFrame, items: list[tuple[int, str, str]], projection: np.ndarray, weights: np.ndarray) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast((items, projection, weights))
 
     def work(batches):
         matcher = Matcher(*shared.value)

@@ -80,6 +80,28 @@ def test_leaks_are_found_however_many_documents_hold_them(spark):
         assert {(r.doc_id, r.item_id) for r in found.collect()} == {(d, i) for d in range(holding) for i in range(3)}
 
 
+def test_short_items_are_found_like_brute_force(spark):
+    rng = random.Random(10)
+    # Words, short questions and texts made up for the test; the answers have no word, so the items alone decide.
+    words = ["".join(rng.choices("bcdfglmnoprstuaei", k=6)) for _ in range(3000)]
+    draw = lambda n: [words[int(len(words) * rng.random() ** 3)] for _ in range(n)]
+    items = {i: draw(rng.choice([1, 2, 3, 4, 5, 8, 12, 20, 24])) for i in range(3000)}
+    items = {i: item for i, item in items.items() if len(item) > 2 or i % 50 == 0}
+    texts = {}
+    for d in range(60):
+        held = [w for i in rng.sample(sorted(items), 4) for w in [*draw(9), *(w for k, w in enumerate(items[i]) if d % 3 or k % 6 != 4)]]
+        texts[d] = [*held, *draw(d % 12)]
+
+    def held_in(item: list[str], text: list[str]) -> bool:
+        reach, least = len(item) * 5 // 4, 0.7 * len(item) - 1e-9
+        return decontamination.in_order(item, text) >= least and any(decontamination.in_order(item, text[k : k + reach]) >= least for k in range(len(text)))
+
+    benchmark = spark.createDataFrame([(i, " ".join(item), "!") for i, item in items.items()], "item_id long, text string, answer string")
+    docs = spark.createDataFrame([(d, " ".join(text)) for d, text in texts.items()], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(d, i) for d, text in texts.items() for i, item in items.items() if held_in(item, text)}
+
+
 def test_longest_common_subsequence():
     assert decontamination.in_order([1, 2, 3, 2], [2, 9, 3, 1, 2]) == 3
     assert decontamination.in_order([], [1]) == decontamination.in_order([1], []) == 0
