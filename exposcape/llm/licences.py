@@ -3,6 +3,7 @@
 Texts are cut into sentences, each is normalised (small letters and digits only) and looked
 up among the sentences of known notices. The identifiers found, in order, are then matched against
 ordered rules: a licence applies where the sentences of one of its notices occur in sequence.
+A sentence may run over several lines, also in comments, and may begin and end with any line.
 
 Defined cases: a null or empty text holds no licence; a document names each licence once,
 with its first place; repeated rows give repeated findings of one id, reported once; an empty
@@ -54,11 +55,15 @@ NOTICES = (
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 )
 
-#: Sentences end at line breaks and at marks followed by white space, so version numbers stay whole.
-SENTENCE_END = re.compile(r"\n+|(?<=[.:!?])\s+")
+#: Sentences end at lines without a word and at marks followed by white space, so version numbers stay whole.
+SENTENCE_END = re.compile(r"\n(?:[^\w\n]*\n)+|(?<=[.:!?])\s+")
+#: Marks such as "a)" or "(2)" before the items of a list.
+LIST_MARK = re.compile(r"^\W*(?:\d{1,2}|[A-Za-z])\)\s+(?=\w)")
 NOT_PLAIN = re.compile(r"[\W_]+")
 #: Unknown sentences allowed between two sentences of a notice, such as list marks and copyright lines.
 MAX_GAP = 3
+#: Lines that one sentence of a notice may run over.
+MAX_LINES = 40
 
 
 def normalised(sentence: str) -> str:
@@ -72,15 +77,31 @@ class LicenceRules:
         self.sentences: dict[str, int] = {}
         self.rules: dict[int, list[tuple[str, list[int]]]] = {}
         for licence, notice in notices:
-            ids = [self.sentences.setdefault(s, len(self.sentences)) for s in map(normalised, SENTENCE_END.split(notice)) if s]
+            parts = [s for part in SENTENCE_END.split(notice) for s in map(normalised, part.split("\n")) if s]
+            ids = [self.sentences.setdefault(s, len(self.sentences)) for s in parts]
             self.rules.setdefault(ids[0], []).append((licence, ids))
+        #: The length of the longest known sentence by its first word.
+        self.longest: dict[str, int] = {}
+        for sentence in self.sentences:
+            first = sentence.partition(" ")[0]
+            self.longest[first] = max(self.longest.get(first, 0), len(sentence))
+
+    def known(self, lines: list[str]) -> int | None:
+        """The longest known sentence that the first of these lines, or several from the first on, make up."""
+        found, joined, longest = None, "", self.longest.get(lines[0].partition(" ")[0], 0)
+        for line in lines if longest else ():
+            joined = f"{joined} {line}".strip()
+            if len(joined) > longest:
+                break
+            found = self.sentences.get(joined, found)
+        return found
 
     def recognise(self, text: str) -> list[tuple[int, int]]:
         """``(sentence number, identifier)`` of the known sentences of a whole text."""
         found = []
         for number, sentence in enumerate(SENTENCE_END.split(text)):
-            if (known := self.sentences.get(normalised(sentence))) is not None:
-                found.append((number, known))
+            lines = [normalised(LIST_MARK.sub("", line)) for line in sentence.split("\n")]
+            found += [(number, known) for i in range(len(lines)) if (known := self.known(lines[i:i + MAX_LINES])) is not None]
         return found
 
     def licences(self, text: str) -> dict[str, tuple[int, int]]:

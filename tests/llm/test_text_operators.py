@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -121,3 +122,15 @@ def test_licences_need_their_sentences_in_order(spark, empty):
     found = {(r.doc_id, r.licence) for r in licences.find_licences(docs, notices).collect()}
     assert found == {(0, "Short"), (0, "Full"), (1, "Short"), (2, "Short"), (2, "Full")}
     assert licences.find_licences(empty).count() == 0
+
+
+def test_licences_are_found_in_wrapped_notices():
+    rules = licences.LicenceRules()
+    for licence in ("MIT", "BSD-2-Clause", "GPL-2.0-or-later", "GPL-3.0-or-later"):
+        notice = max((text for name, text in licences.NOTICES if name == licence), key=len)
+        for width, mark, item in ((70, "", ""), (80, " * ", "1. "), (72, "# ", "(2) "), (76, "// ", "* ")):
+            parts = ["Copyright (c) 2020 Someone", *(item * (i > 0) + part for i, part in enumerate(notice.split("\n")))]
+            lines = [line for part in parts for line in [*textwrap.wrap(part, width), ""]]
+            header = "\n".join(mark + line for line in lines)
+            assert set(rules.licences(f"{header}\nimport os\n")) == {licence}
+    assert set(rules.licences("A line without an end\nReleased under the MIT License.\nMore")) == {"MIT"}
