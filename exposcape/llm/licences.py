@@ -20,13 +20,35 @@ from pyspark.sql import functions as F
 
 from exposcape.llm.common import by_batch
 
+RESERVED = "All rights reserved."
+BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:\nRedistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer.\nRedistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+BSD_ADVERTISING = "All advertising materials mentioning features or use of this software must display the following acknowledgement:"
+BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.")
+
+
+def gnu_notices(identifier: str, name: str, version: str) -> list[tuple[str, str]]:
+    """The usual notices of a GNU licence, for one version only and for later ones too; the program's name may precede them."""
+    terms = f"You can redistribute it and/or modify it under the terms of the {name}"
+    published = "as published by the Free Software Foundation"
+    only = [f"{terms} {published}{mark} version {version}{end}." for mark in ",;" for end in ("", " of the License")]
+    only += [f"{terms} version {version} {published}.", f"{terms}, version {version}, {published}."]
+    later = [f"{terms} {published}{mark} either version {version} of the License, or (at your option) any later version." for mark in ",;"]
+    return [*((f"{identifier}-only", notice) for notice in only), *((f"{identifier}-or-later", notice) for notice in later)]
+
+
 #: Public licence notices: SPDX identifier, and the wordings that grant it, sentence by sentence.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License").\n'
                    "You may not use this file except in compliance with the License."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); '
-                   "you may not use this file except in compliance with the License."),
+    ("Apache-2.0", 'The ASF licenses this file to you under the Apache License, Version 2.0 (the "License").\n'
+                   "You may not use this file except in compliance with the License."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
@@ -37,26 +59,41 @@ NOTICES = (
             "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                         "option) any later version."),
-    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-                         "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
-                         "option) any later version."),
-    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-                     "following conditions are met:\nRedistributions of source code must retain the above copyright notice, this list of "
-                     "conditions and the following disclaimer.\nRedistributions in binary form must reproduce the above copyright notice, this "
-                     "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."),
+    ("GPL-2.0-only", "Licensed under the GNU General Public License, version 2."),
+    *gnu_notices("GPL-2.0", "GNU General Public License", "2"),
+    *gnu_notices("GPL-3.0", "GNU General Public License", "3"),
+    *gnu_notices("LGPL-2.0", "GNU Library General Public License", "2"),
+    *gnu_notices("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    *gnu_notices("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    *gnu_notices("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("BSD-2-Clause", BSD_TERMS),
+    ("BSD-3-Clause", f"{BSD_TERMS}\n{BSD_NAMES}"),
+    ("BSD-4-Clause", f"{BSD_TERMS}\n{BSD_ADVERTISING}\n{BSD_NAMES}"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "This work is licensed under a Creative Commons Zero 1.0 Universal License."),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+                "software to the public domain worldwide."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("LicenseRef-All-Rights-Reserved", RESERVED),
 )
+#: Licences whose notice begins with the whole notice of others, which then do not apply.
+EXTENDS = {"BSD-3-Clause": ("BSD-2-Clause",), "BSD-4-Clause": ("BSD-2-Clause", "BSD-3-Clause")}
 
 #: Sentences end at lines without a word and at marks followed by white space, so version numbers stay whole.
-SENTENCE_END = re.compile(r"\n(?:[^\w\n]*\n)+|(?<=[.:!?])\s+")
+SENTENCE_END = re.compile(r"\n(?:[^\w\n]*\n)+|(?<=[.:;!?])\s+")
 #: Marks such as "a)" or "(2)" before the items of a list.
 LIST_MARK = re.compile(r"^\W*(?:\d{1,2}|[A-Za-z])\)\s+(?=\w)")
 NOT_PLAIN = re.compile(r"[\W_]+")
@@ -67,7 +104,18 @@ MAX_LINES = 40
 
 
 def normalised(sentence: str) -> str:
-    return NOT_PLAIN.sub(" ", sentence.lower()).strip()
+    return NOT_PLAIN.sub(" ", sentence.lower().replace("©", " copyright ")).strip()
+
+
+#: Normalised sentences that name a holder, by their possible first words, and the known sentence each stands for.
+#: A name such as "Company, Inc." ends a sentence early; what follows it then begins with "nor".
+NAMING = (
+    (("neither", "nor", "the"), re.compile(r"(neither|nor|the names?) .+ may (not )?be used to endorse or promote products derived from this software "
+                                    r"without (specific )?prior written permission"), normalised(BSD_NAMES)),
+    (("copyright", "c"), re.compile(r"(c|copyright) .+ all rights reserved"), normalised(RESERVED)),
+)
+#: Characters in the longest sentence that names a holder.
+MAX_NAMING = 500
 
 
 class LicenceRules:
@@ -85,15 +133,19 @@ class LicenceRules:
         for sentence in self.sentences:
             first = sentence.partition(" ")[0]
             self.longest[first] = max(self.longest.get(first, 0), len(sentence))
+        self.naming = {first: (pattern, self.sentences[sentence]) for words, pattern, sentence in NAMING if sentence in self.sentences for first in words}
+        self.longest |= dict.fromkeys(self.naming, MAX_NAMING)
 
     def known(self, lines: list[str]) -> int | None:
         """The longest known sentence that the first of these lines, or several from the first on, make up."""
-        found, joined, longest = None, "", self.longest.get(lines[0].partition(" ")[0], 0)
+        first = lines[0].partition(" ")[0]
+        found, joined, longest = None, "", self.longest.get(first, 0)
+        pattern, named = self.naming.get(first, (None, None))
         for line in lines if longest else ():
             joined = f"{joined} {line}".strip()
             if len(joined) > longest:
                 break
-            found = self.sentences.get(joined, found)
+            found = named if pattern and pattern.fullmatch(joined) else self.sentences.get(joined, found)
         return found
 
     def recognise(self, text: str) -> list[tuple[int, int]]:
@@ -108,6 +160,7 @@ class LicenceRules:
         """Each licence in a text with the number of its first sentence and of sentences matched."""
         found, known = {}, self.recognise(text)
         for at, (number, first) in enumerate(known):
+            here: dict[str, int] = {}
             for licence, rule in self.rules.get(first, ()):
                 last, matched = number, 1
                 for later, identifier in known[at + 1 :]:
@@ -115,7 +168,11 @@ class LicenceRules:
                         break
                     if identifier == rule[matched]:
                         last, matched = later, matched + 1
-                if matched == len(rule) and matched > found.get(licence, (0, 0))[1]:
+                if matched == len(rule):
+                    here[licence] = max(matched, here.get(licence, 0))
+            contained = {other for licence in here for other in EXTENDS.get(licence, ())}
+            for licence, matched in here.items():
+                if licence not in contained and matched > found.get(licence, (0, 0))[1]:
                     found[licence] = (number, matched)
         return found
 

@@ -134,3 +134,30 @@ def test_licences_are_found_in_wrapped_notices():
             header = "\n".join(mark + line for line in lines)
             assert set(rules.licences(f"{header}\nimport os\n")) == {licence}
     assert set(rules.licences("A line without an end\nReleased under the MIT License.\nMore")) == {"MIT"}
+
+
+def test_common_licences_and_reserved_rights():
+    rules = licences.LicenceRules()
+    bsd = next(text for name, text in licences.NOTICES if name == "BSD-2-Clause")
+    names = "Neither the name of Some Company, Inc. nor the names of its\ncontributors may be used to endorse or promote products derived from\n" \
+            "this software without specific prior written permission."
+    gnu = "Thing is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\nthe Free Software Foundation{} version {}"
+    later = " of the License, or\n(at your option) any later version."
+    cases = {
+        bsd: {"BSD-2-Clause"},
+        f"{bsd}\n3. {names}": {"BSD-3-Clause"},
+        f"{bsd}\n3. {names}\n\n{'Other text. ' * 9}\n{bsd}": {"BSD-2-Clause", "BSD-3-Clause"},
+        f"{bsd}\n3. {licences.BSD_ADVERTISING}\nThis product includes software by Someone.\n4. {names}": {"BSD-4-Clause"},
+        gnu.format(";", "Lesser General Public License", "; either", "2.1" + later): {"LGPL-2.1-or-later"},
+        gnu.format(":", "Affero General Public License", ", either", "3" + later): {"AGPL-3.0-or-later"},
+        gnu.format(";", "General Public License", ";", "2 of the License."): {"GPL-2.0-only"},
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": {"MPL-2.0"},
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+        "copyright notice and this permission notice appear in all copies.": {"ISC"},
+        "Licensed under CC0 1.0.": {"CC0-1.0"},
+        "© 2020 Someone, all rights reserved.": {"LicenseRef-All-Rights-Reserved"},
+        "Copyright 2020 Someone. All rights reserved.": {"LicenseRef-All-Rights-Reserved"},
+        "They left with all rights reserved.": set(),
+    }
+    for text, expected in cases.items():
+        assert set(rules.licences(text)) == expected, text
