@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposcape.llm import bpe, decontamination, language, licences, quality_classifier, quality_rules, simhash, token_files, toxicity, urls
+from exposcape.llm import (
+    bpe, collocations, decontamination, language, licences, quality_classifier, quality_rules, simhash, spelling, substrings, token_files,
+    toxicity, urls,
+)
 from exposcape.llm.common import crc32_fold
 from exposcape.session import scratch_path
 from exposcape.sources.tables import read_table
@@ -77,3 +80,23 @@ def find_licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 def classify_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """The learned quality score of every document and whether it is kept."""
     return quality_classifier.classify(read_table(spark, base_dir, "documents"))
+
+
+def mine_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each language's phrases whose words occur together far more often than apart."""
+    return collocations.collocations(read_table(spark, base_dir, "documents"))
+
+
+#: One in this many pairs of document and word loses a letter, which puts known misspellings into the corpus.
+MISSPELT_SHARE = 31
+
+
+def group_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every word of seven letters or more with the frequent form that it may be a misspelling of."""
+    return spelling.spelling_variants(read_table(spark, base_dir, "documents"), drop_share=MISSPELT_SHARE)
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document earlier documents already hold, and a digest of what stays."""
+    found = substrings.remove_repeats(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
