@@ -7,7 +7,7 @@ also starts in a document with a smaller id. Few windows repeat, so two passes f
    counts a window too low. Windows are counted by their anchor, the least fingerprint
    among the shorter word sequences in them: equal windows have equal anchors, and
    neighbouring windows mostly share one, so the sketch holds fewer entries.
-2. Only windows that the sketch has seen twice are grouped exactly, by fingerprints of 128 bits.
+2. Only windows that the sketch has seen twice are grouped exactly, by fingerprints of 96 bits.
 
 The sketch saves work and decides nothing: where a very large corpus fills it, more windows are
 grouped exactly and the result stays the same. Whole copies are found by their texts beforehand and
@@ -36,7 +36,7 @@ BLANK = re.compile(rb"[\x20\x09-\x0D]")
 #: Cells of the sketch that travel together.
 PART_BITS = 16
 #: Bytes of text whose windows are held at once; a longer text is taken alone.
-TEXT_BYTES = 1 << 23
+TEXT_BYTES = 1 << 22
 
 
 class Windows:
@@ -134,10 +134,11 @@ def suspected_windows(docs: DataFrame, window_words: int, cell_bits: int) -> Dat
                 seen = (twice[cells >> np.uint64(3)] >> (np.uint64(7) - (cells & np.uint64(7))).astype(np.uint8) & 1).all(axis=0)
                 rows = found.text[seen] + first
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(a) for a in (ids[rows], tags[rows] << 32 | found.place[seen], *(p[seen].view(np.int64) for p in found.prints))],
+                    [pa.array(a) for a in (ids[rows], tags[rows] << 32 | found.place[seen], found.prints[0][seen].view(np.int64),
+                                           (found.prints[1][seen] >> np.uint64(32)).astype(np.uint32).view(np.int32))],
                     names=["doc_id", "place", "high", "low"])
 
-    return by_batch(docs.select("doc_id", "tag", "text"), work, "doc_id long, place long, high long, low long")
+    return by_batch(docs.select("doc_id", "tag", "text"), work, "doc_id long, place long, high long, low int")
 
 
 def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, cell_bits: int = CELL_BITS) -> DataFrame:
@@ -149,7 +150,8 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, cell_bits:
     texts = docs.select("doc_id", "tag", F.md5(F.col("text").cast("binary")).alias("copy"))
     first = texts.groupBy("copy").agg(F.min("doc_id").alias("first_id"))
     copies = written(texts.join(first, "copy").where("doc_id > first_id").select("doc_id", "tag").distinct(), "whole-copies")
-    windows = written(suspected_windows(docs.join(copies, ["doc_id", "tag"], "left_anti"), window_words, cell_bits), "suspected-windows")
+    # Not written: finding the windows again for the join costs less than storing them.
+    windows = suspected_windows(docs.join(copies, ["doc_id", "tag"], "left_anti"), window_words, cell_bits)
     firsts = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     later = windows.join(firsts.drop("last_id"), ["high", "low"]).where("doc_id > first_id")
     tag = F.shiftright("place", 32).alias("tag")
@@ -190,5 +192,5 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, cell_bits:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
                                              names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return by_batch(docs.join(spans, ["doc_id", "tag"], "left").select("doc_id", "text", "starts", "ends"), work,
+    return by_batch(docs.join(spans.hint("shuffle_hash"), ["doc_id", "tag"], "left").select("doc_id", "text", "starts", "ends"), work,
                     "doc_id long, n_words long, n_removed long, kept string")
