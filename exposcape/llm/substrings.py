@@ -153,7 +153,8 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, cell_bits:
     # Not written: finding the windows again for the join costs less than storing them.
     windows = suspected_windows(docs.join(copies, ["doc_id", "tag"], "left_anti"), window_words, cell_bits)
     firsts = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    later = windows.join(firsts.drop("last_id"), ["high", "low"]).where("doc_id > first_id")
+    # Written, so that adaptive execution can split the join at windows that very many documents hold.
+    later = windows.join(written(firsts.drop("last_id"), "repeated-windows"), ["high", "low"]).where("doc_id > first_id")
     tag = F.shiftright("place", 32).alias("tag")
     places = later.groupBy("doc_id", tag).agg(F.collect_list(F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")).alias("places"))
 
