@@ -18,7 +18,7 @@ INVERSE = pow(BASE, -1, 1 << 64)
 #: An odd value for each byte.
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Bytes hashed at once; bounds memory, as every byte needs some fifty bytes of working space.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 
 class Powers:

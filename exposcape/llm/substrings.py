@@ -36,7 +36,7 @@ BLANK = re.compile(rb"[\x20\x09-\x0D]")
 #: Cells of the sketch that travel together.
 PART_BITS = 16
 #: Bytes of text whose windows are held at once; a longer text is taken alone.
-TEXT_BYTES = 1 << 22
+TEXT_BYTES = 1 << 21
 
 
 class Windows:
