@@ -38,6 +38,8 @@ BREAK = re.compile(rb"[ .]")
 BLANKS = re.compile(rb" {2,}")
 #: Bytes of text whose phrases are held at once.
 TEXT_BYTES = 1 << 22
+#: Distinct phrases that a task adds up before it passes them on (some 100 bytes each).
+HELD_PHRASES = 500_000
 
 
 def text_slices(batch: pa.RecordBatch):
@@ -70,15 +72,17 @@ class Phrases:
 
 
 def table_hits(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    """Whether the table may hold each fingerprint."""
-    cell = prints >> np.uint64(64 - (len(table) * 8).bit_length() + 1)
-    return (table[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    """Whether the table may hold each fingerprint: each has two bits there."""
+    bits = (len(table) * 8).bit_length() - 1
+    cells = np.stack((prints >> np.uint64(64 - bits), prints >> np.uint64(64 - 2 * bits) & np.uint64((1 << bits) - 1)))
+    return (table[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).all(axis=0)
 
 
 def table_of(frequent: DataFrame, table_bits: int) -> np.ndarray:
     """A bit table of the ``print`` column; what reaches the driver has the table's size at most, whatever the input."""
-    cell = F.shiftrightunsigned("print", 64 - table_bits)
-    rows = frequent.groupBy(F.shiftright(cell, 5).alias("at")).agg(
+    cells = [F.shiftrightunsigned("print", 64 - table_bits * part).bitwiseAND(F.lit((1 << table_bits) - 1)) for part in (1, 2)]
+    cell = F.col("cell")
+    rows = frequent.select(F.explode(F.array(*cells)).alias("cell")).groupBy(F.shiftright(cell, 5).alias("at")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), cell.bitwiseAND(F.lit(31)).cast("int"))).alias("bits")).toArrow()
     table = np.zeros(1 << (table_bits - 5), dtype="<u4")
     table[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
@@ -140,20 +144,30 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
             table = frequent_table(docs, lengths, table, min_count, table_bits)
     frequent = docs.sparkSession.sparkContext.broadcast(table)
 
+    def rows(held):
+        found = [(lang, length, text.decode(), n) for (lang, length), texts in held.items() for text, n in texts.items()]
+        columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.string(), pa.int32(), pa.string(), pa.int64()), strict=True)]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "n_words", "phrase", "n"])
+
     def work(batches):
-        for batch in batches:
-            for lang, data in text_slices(batch):
-                data = BLANKS.sub(b" ", data)
-                phrases = Phrases(lang, data)
-                rows = [(0, "", len(phrases.words))]
-                for length in range(1, max_words + 1):
-                    prints, inside = phrases.of(length)
-                    at = np.flatnonzero(inside & table_hits(frequent.value, prints))
-                    found = count_by_text(data, phrases.starts[at], phrases.ends[at + length - 1], prints[at])
-                    rows += [(length, text.decode(), n) for text, n in found.items()]
-                n_words, texts, counts = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), pa.array(n_words, pa.int32()), pa.array(texts), pa.array(counts, pa.int64())],
-                                                 names=["lang", "n_words", "phrase", "n"])
+        held: dict[tuple[str, int], Counter[bytes]] = {}
+        for lang, data in (part for batch in batches for part in text_slices(batch)):
+            data = BLANKS.sub(b" ", data)
+            phrases = Phrases(lang, data)
+            held.setdefault((lang, 0), Counter())[b""] += len(phrases.words)
+            hits = None
+            for length in range(1, max_words + 1):
+                prints, inside = phrases.of(length)
+                # Both phrases of one word less must be frequent too.
+                hits = inside & table_hits(frequent.value, prints) & (True if hits is None else hits[:-1] & hits[1:])
+                at = np.flatnonzero(hits)
+                held.setdefault((lang, length), Counter()).update(
+                    count_by_text(data, phrases.starts[at], phrases.ends[at + length - 1], prints[at]))
+            if sum(map(len, held.values())) > HELD_PHRASES:
+                yield rows(held)
+                held = {}
+        if held:
+            yield rows(held)
 
     counts = by_batch(docs, work, "lang string, n_words int, phrase string, n long").groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
     return counts.where((F.col("n") >= min_count) | (F.col("n_words") == 0))
