@@ -366,7 +366,8 @@ def knn_planar(
     sites = points
     todo = queries
     h_init, diameter = _scalar_stats(points.select(*group_cols, "e_lon", "e_lat"), queries, group_cols)
-    h = h_init
+    # Cells wide enough for about k points, also where many are asked for.
+    h = h_init * max(1.0, math.sqrt(k / 3.0))
     outputs = []
     for round_no in range(max_rounds):
         final = h > diameter * (1.0 + 1e-9) or round_no == max_rounds - 1

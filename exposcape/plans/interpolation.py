@@ -153,16 +153,28 @@ def bagged_neighbors(spark: SparkSession, base_dir: str, pollutants: list[str] |
     """Neighbour entries per query and bag for the centroid grid (one row per entry)."""
     settings = settings if settings is not None else usable_settings(tables.model_settings(spark, base_dir), pollutants)
     monthly = monthly if monthly is not None else monthly_series(spark, base_dir)
-    positioned = positioned_observations(monthly.join(settings.select("pollutant"), "pollutant", "left_semi"), seed)
-    entries, _ = knn.materialize(bag_entries(bag_draws(spark, positioned, settings, seed), ["pollutant", "bag"]))
     if queries is None:
         queries = centroid_month_grid(tables.block_centroids(spark, base_dir), settings)
+    return monthly_neighbors(spark, monthly, settings, queries, seed, exact)
+
+
+def monthly_neighbors(spark: SparkSession, monthly: DataFrame, settings: DataFrame, queries: DataFrame,
+                      seed: int = sampling.DEFAULT_SEED, exact: bool = True) -> DataFrame:
+    """Neighbour entries per query and bag, the bags drawn from a given monthly series."""
+    positioned = positioned_observations(monthly.join(settings.select("pollutant"), "pollutant", "left_semi"), seed)
+    entries, _ = knn.materialize(bag_entries(bag_draws(spark, positioned, settings, seed), ["pollutant", "bag"]))
     return neighbor_search(
         queries, entries, group_cols=["pollutant"], bag_cols=["bag"], query_cols=["blk_id", "month_idx"],
         k_max=max_neighbors(settings), exact=exact,
     )
 
 
+def estimate_monthly(spark: SparkSession, monthly: DataFrame, settings: DataFrame, queries: DataFrame,
+                     seed: int = sampling.DEFAULT_SEED) -> DataFrame:
+    """Bagged estimates at the query points from a given monthly series."""
+    return estimates_from(per_bag_estimates_from(monthly_neighbors(spark, monthly, settings, queries, seed)))
+
+
 def per_bag_estimates_from(neighbors: DataFrame) -> DataFrame:
     """Per query and bag: IDW estimates of max and mean."""
     keys = ["pollutant", "blk_id", "longitude", "latitude", "month_idx", "bag", "power"]
