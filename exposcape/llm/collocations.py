@@ -40,6 +40,8 @@ BLANKS = re.compile(rb" {2,}")
 TEXT_BYTES = 1 << 22
 #: Distinct phrases that a task adds up before it passes them on (some 100 bytes each).
 HELD_PHRASES = 500_000
+#: Turns a word's fingerprint into the mark of a word that stands in a frequent pair.
+PART_OF_PAIR = np.uint64(0x5851F42D4C957F2D)
 
 
 def text_slices(batch: pa.RecordBatch):
@@ -89,10 +91,15 @@ def table_of(frequent: DataFrame, table_bits: int) -> np.ndarray:
     return table.view(np.uint8)
 
 
-def frequent_table(docs: DataFrame, lengths: list[int], known: np.ndarray | None, min_count: int, table_bits: int) -> np.ndarray:
+def part_marks(words: np.ndarray) -> np.ndarray:
+    return rolling.mixed(words ^ PART_OF_PAIR)
+
+
+def frequent_table(docs: DataFrame, lengths: list[int], known: np.ndarray | None, min_count: int, table_bits: int, mark_parts: bool = False) -> np.ndarray:
     """The table of all phrases of the given lengths with at least ``min_count`` occurrences, joined with ``known``.
 
     Phrases of several words count only if ``known`` may hold their words and, beyond pairs, each pair of neighbours.
+    With ``mark_parts``, words that stand in a frequent pair are marked in the table.
     """
     earlier = docs.sparkSession.sparkContext.broadcast(known)
 
@@ -108,8 +115,14 @@ def frequent_table(docs: DataFrame, lengths: list[int], known: np.ndarray | None
                         for k in range(length - parts + 1):
                             possible = possible & hits[k : k + len(possible)]
                     found.append(prints[possible])
-                prints, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], names=["print", "n"])
+                counts = [np.ones(len(f), dtype=np.int64) for f in found]
+                if mark_parts:
+                    words, pairs = phrases.of(1)[0], np.flatnonzero(table_hits(earlier.value, phrases.of(2)[0]) & phrases.of(2)[1])
+                    found.append(np.unique(part_marks(words[np.concatenate((pairs, pairs + 1))])))
+                    counts.append(np.full(len(found[-1]), min_count))
+                prints, group = np.unique(np.concatenate(found), return_inverse=True)
+                sums = np.bincount(group, weights=np.concatenate(counts), minlength=len(prints)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(sums)], names=["print", "n"])
 
     counts = by_batch(docs, work, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
     table = table_of(counts.where(F.col("n") >= min_count), table_bits)
@@ -134,14 +147,14 @@ def count_by_text(data: bytes, starts: np.ndarray, ends: np.ndarray, prints: np.
 
 
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT, table_bits: int = TABLE_BITS) -> DataFrame:
-    """``(lang, n_words, phrase, n)`` of every phrase with at least ``min_count`` occurrences in its language.
+    """``(lang, n_words, phrase, n)`` of every phrase of two words or more with at least ``min_count`` occurrences in its language.
 
+    Words are listed if they stand in such a phrase; a few others may be among them.
     The row with ``n_words`` 0 counts all words of the language.
     """
     table = None
     for lengths in ([1], [2], list(range(3, max_words + 1))):
-        if lengths and lengths[0] <= max_words:
-            table = frequent_table(docs, lengths, table, min_count, table_bits)
+        table = frequent_table(docs, lengths, table, min_count, table_bits, mark_parts=lengths not in ([1], [2]))
     frequent = docs.sparkSession.sparkContext.broadcast(table)
 
     def rows(held):
@@ -159,7 +172,8 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
             for length in range(1, max_words + 1):
                 prints, inside = phrases.of(length)
                 # Both phrases of one word less must be frequent too.
-                hits = inside & table_hits(frequent.value, prints) & (True if hits is None else hits[:-1] & hits[1:])
+                # Words count only as parts of frequent pairs; most frequent words stand in none.
+                hits = inside & table_hits(frequent.value, part_marks(prints) if length == 1 else prints) & (True if hits is None else hits[:-1] & hits[1:])
                 at = np.flatnonzero(hits)
                 held.setdefault((lang, length), Counter()).update(
                     count_by_text(data, phrases.starts[at], phrases.ends[at + length - 1], prints[at]))
