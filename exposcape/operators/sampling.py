@@ -91,6 +91,29 @@ def fold_size(n: Column, fold: Column, folds: Column) -> Column:
     return F.when(fold < n, F.floor((n - F.lit(1) - fold) / folds) + F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
+def place_fold(longitude: Column, latitude: Column, folds: int = 10, seed: int = DEFAULT_SEED) -> Column:
+    """The fold of a place of a hundredth of a degree, so that all months of a site fall into one fold."""
+    hundredths = [F.round(F.lit(100.0) * x).cast("bigint") for x in (longitude, latitude)]
+    return F.pmod(seeded_hash(F.lit(seed), *hundredths), F.lit(folds)).cast("int")
+
+
+def number_training_rows(positioned: DataFrame, folds: int = 10, group: str = "pollutant", block_bits: int = 16) -> DataFrame:
+    """The training rows of every fold, numbered ``idx`` = 0..n-1 by ascending ``pos``, for folds of any kind.
+
+    ``positioned`` has ``group``, ``pos`` and ``fold``; each row returns once for every fold but its own, with
+    ``fold`` being the one it trains for. Rows are numbered within blocks of positions; a block's offset is the
+    number of training rows in lower blocks, a table of one row per group, fold and block.
+    """
+    others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))
+    rows = positioned.withColumn("fold", F.explode(others)).withColumn("_block", F.shiftright("pos", block_bits))
+    below = Window.partitionBy(group, "fold").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(group, "fold", "_block").agg(F.count(F.lit(1)).alias("_n")).select(
+        group, "fold", "_block", F.coalesce(F.sum("_n").over(below), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(group, "fold", "_block").orderBy("pos")
+    return rows.join(offsets, [group, "fold", "_block"]).withColumn(
+        "idx", (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint")).drop("_block", "_offset")
+
+
 def bootstrap_draws(
     spark: SparkSession,
     plan: DataFrame,
