@@ -29,6 +29,7 @@ site-to-site and block-to-site searches.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -175,6 +176,32 @@ def sites_reporting_near(queries: DataFrame, entries: DataFrame, group_cols: lis
     return knn_planar(places, active, group_cols=[*group_cols, "_w"], query_cols=[], k=k, tie_cols=site)
 
 
+def _bound_by_more_sites(open_queries: DataFrame, gaps: DataFrame, sites: DataFrame, group_cols: list[str], keys: list[str],
+                         qkey: list[str], n_sites: int) -> DataFrame:
+    """Bound queries whose nearest sites hold fewer than k draws, looking at four times as many sites in each round.
+
+    Every bag here holds k draws or more, so each query has its bound once all sites were looked at. Few queries
+    get beyond the first round: those of bags with few draws near them.
+    """
+    site = ["e_lon", "e_lat"]
+    dx, dy = F.col("q_lon") - F.col("e_lon"), F.col("q_lat") - F.col("e_lat")
+    in_order = F.array_sort(F.flatten(F.collect_list("_near")))
+    carried = [c for c in open_queries.columns if c not in qkey]
+    done = []
+    while not open_queries.isEmpty():
+        places = open_queries.select(*group_cols, "q_lon", "q_lat").distinct()
+        near = knn_planar(places, sites, group_cols=group_cols, query_cols=[], k=n_sites, tie_cols=site).select(*group_cols, "q_lon", "q_lat", *site)
+        looked = open_queries.join(near, [*group_cols, "q_lon", "q_lat"], "left").join(gaps, [*keys, *site, "q_month"], "left")
+        looked = looked.withColumn("_near", F.transform("gaps", _plus_time(dx * dx + dy * dy)))
+        draws = looked.groupBy(*qkey).agg(*[F.first(c).alias(c) for c in carried], in_order.alias("_draws"))
+        bound = F.when(F.size("_draws") >= F.col("k"), F.element_at("_draws", F.col("k").cast("int")))
+        tried = stored(draws.withColumn("_u2", bound).drop("_draws"), "wider-bounds")
+        done.append(tried.where(F.col("_u2").isNotNull()))
+        open_queries = tried.where(F.col("_u2").isNull()).drop("_u2")
+        n_sites *= 4
+    return reduce(DataFrame.unionByName, done)
+
+
 def knn_site_time(
     queries: DataFrame,
     entries: DataFrame,
@@ -203,13 +230,14 @@ def knn_site_time(
        ``anchors`` nearest sites with data in the query's window of
        ``window_months`` months; the k-th smallest of
        their squared distances, ``U2``, bounds the true k-th distance from
-       above (null when they hold fewer than k draws). It is a lookup of
-       stored tables and array functions, with no aggregation.
+       above. It is a lookup of stored tables and array functions, with no
+       aggregation. Where they hold fewer than k draws, four times as many
+       sites are looked at, and so on.
     2. Search: each (query, bag) probes the 3 x 3 cells of the grid level
        whose cell size exceeds sqrt(U2), which holds every site within that
        distance, and keeps the candidates with d2 <= U2; the k nearest of
-       those (ties by ``tie``) are the answer. Without a bound it probes the
-       coarsest level, which holds every site.
+       those (ties by ``tie``) are the answer. A bag with fewer than k draws
+       is the answer itself and is not searched.
 
     With ``shared_probes`` (many queries at one point, such as a grid of time
     scales), the bound's lookups run once per distinct (point, month, bag)
@@ -301,11 +329,21 @@ def knn_site_time(
     # The bound table feeds both the pair list and the search: write it once.
     bounded = stored(bounded, "bounded-queries")
 
+    unbounded = bounded.where(F.col("_u2").isNull())
+    small_bags = None
+    if not unbounded.isEmpty():
+        # One row per group and bag.
+        bag_sizes = F.broadcast(entries.groupBy(*keys).agg(F.sum("mult").alias("_size")))
+        unbounded = stored(unbounded.drop("_u2").join(bag_sizes, keys), "unbounded-queries")
+        small_bags = unbounded.where(F.col("_size") < F.col("k")).drop("_size")
+        bounded = bounded.where(F.col("_u2").isNotNull())
+        searchable = unbounded.where(F.col("_size") >= F.col("k")).drop("_size")
+        if not searchable.isEmpty():
+            bounded = bounded.unionByName(_bound_by_more_sites(searchable, gaps, sites, group_cols, keys, qkey, 4 * anchors))
+
     # Pass 2: probe the grid level whose cell is larger than the bound.
     u = F.sqrt(F.col("_u2")) * F.lit(1.0 + 1e-9)
-    level = F.when(F.col("_u2").isNull(), F.lit(top)).otherwise(
-        F.least(F.lit(top), F.greatest(F.lit(0), (F.floor(F.log2(u / F.lit(h0))) + F.lit(1)).cast("int")))
-    )
+    level = F.least(F.lit(top), F.greatest(F.lit(0), (F.floor(F.log2(u / F.lit(h0))) + F.lit(1)).cast("int")))
     bounded = bounded.withColumn("_level", level.cast("int"))
     loc_levels = bounded.select(*group_cols, "q_lon", "q_lat", "_level").distinct()
     cell = F.pow(F.lit(2.0), F.col("_level")) * F.lit(h0)
@@ -328,10 +366,10 @@ def knn_site_time(
     near = bounded.join(pairs, [*group_cols, "q_lon", "q_lat", "_level"])
     dx = F.col("q_lon") - F.col("e_lon")
     dy = F.col("q_lat") - F.col("e_lat")
-    near = near.where(F.col("_u2").isNull() | (dx * dx + dy * dy <= F.col("_u2")))
-    found = dist2(near.join(cands, [*keys, *site, "q_month"]))
-    within = F.col("_u2").isNull() | (F.col("d2") <= F.col("_u2"))
-    found = found.where(within)
+    near = near.where(dx * dx + dy * dy <= F.col("_u2"))
+    found = dist2(near.join(cands, [*keys, *site, "q_month"])).where(F.col("d2") <= F.col("_u2")).drop("_u2", "_level")
+    if small_bags is not None:
+        found = found.unionByName(dist2(small_bags.join(cands, [*keys, "q_month"])))
     w_ord = Window.partitionBy(*qkey).orderBy("d2", "tie")
     before = F.coalesce(F.sum("mult").over(w_ord.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("int")
     return (
@@ -339,7 +377,7 @@ def knn_site_time(
         .where(F.col("before") < F.col("k"))
         .withColumn("take", F.least(F.col("mult"), F.col("k") - F.col("before")).cast("int"))
         .withColumn("distance", F.sqrt("d2"))
-        .drop("_ds2", "_u2", "_level", "gaps", "nearest_first")
+        .drop("_ds2", "gaps", "nearest_first")
     )
 
 

@@ -90,3 +90,26 @@ def test_observations_are_never_broadcast(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert "strategy=merge" in joins[0]  # the outermost join brings in the observations
+
+
+def test_queries_without_draws_nearby_look_at_more_sites(spark, monkeypatch):
+    """Bag 1 has no draw at the sixty sites nearest the queries, and bag 2 fewer draws than are asked for."""
+    rows = [("p", 0, float(i), 0.0, 5, i, 1) for i in range(100)] + [("p", 1, float(i), 0.0, 5 + i % 3, i, 1) for i in range(60, 100)]
+    rows += [("p", 2, 99.0, 0.0, 4, 99, 2)]
+    e = pd.DataFrame(rows, columns=["g", "bag", "e_lon", "e_lat", "e_month", "tie", "mult"])
+    q = pd.DataFrame([("p", i, i / 4, 1.0, 5, 0.5, 3) for i in range(8)], columns=["g", "qid", "q_lon", "q_lat", "q_month", "c", "k"])
+    tables, store = {}, knn.stored
+
+    def keep(df, name):
+        tables[name] = store(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(knn, "stored", keep)
+    schema = "g string, bag int, e_lon double, e_lat double, e_month int, tie long, mult int"
+    found = knn.knn_site_time(spark.createDataFrame(q, "g string, qid int, q_lon double, q_lat double, q_month int, c double, k int"),
+                              spark.createDataFrame(e, schema), group_cols=["g"], bag_cols=["bag"], query_cols=["qid"], k_max=3)
+    got = sorted(map(tuple, found.select("g", "qid", "bag", "tie", "before", "take").collect()))
+    assert got == sorted(_brute_site_time(q, e).itertuples(index=False, name=None))
+    assert tables["wider-bounds"].where("_u2 IS NULL").isEmpty()
+    # The queries of bag 0 meet the sites around them only.
+    assert tables["location-sites"].where("_level = 0 AND abs(q_lon - e_lon) > 50").isEmpty()
