@@ -81,7 +81,7 @@ def start_monthly_refresh(readings: DataFrame, table_path: str, checkpoint_path:
 
 
 def start_daily_refresh(readings: DataFrame, table_path: str, checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
-    """Maintain merged site-day values at ``table_path`` from a stream of monitor readings."""
+    """Maintain merged site-day values at ``table_path`` from a stream of monitor readings; read them with ``read_current``."""
     valid = rollups.valid_readings(readings)
     days = valid.groupBy(*DAY_KEY).agg(
         F.sum("mean_value").alias("_sum"), F.count(F.lit(1)).alias("n_readings"), F.max("max_value").alias("max_value")
@@ -92,7 +92,7 @@ def start_daily_refresh(readings: DataFrame, table_path: str, checkpoint_path: s
             *DAY_KEY, (F.col("_sum") / F.col("n_readings")).alias("mean_value"), "max_value", "n_readings",
             F.year("obs_date").alias("year"),
         )
-        upsert(rows, table_path, DAY_KEY, ["pollutant", "year"])
+        upsert(rows, table_path, DAY_KEY, ["pollutant", "year"], version=batch_id)
 
     return (
         days.writeStream.outputMode("update")

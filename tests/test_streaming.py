@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from exposcape.operators import rollups
 from exposcape.streaming import refresh
-from exposcape.streaming.keyed_table import upsert
+from exposcape.streaming.keyed_table import read_current, upsert
 from tests.helpers import assert_frames_match
 
 SCHEMA = (
@@ -62,7 +62,7 @@ def test_daily_refresh_equals_batch_merge(spark):
     _land(df, f"{work}/landing")
     stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/landing")
     refresh.start_daily_refresh(stream, f"{work}/daily", f"{work}/ckpt").awaitTermination()
-    got = spark.read.parquet(f"{work}/daily").select(*refresh.DAILY_COLS).toPandas()
+    got = read_current(spark, f"{work}/daily").select(*refresh.DAILY_COLS).toPandas()
     want = rollups.daily_site_values(rollups.valid_readings(df)).select(*refresh.DAILY_COLS).toPandas()
     assert_frames_match(got, want, refresh.DAY_KEY, rel=1e-12)
 
@@ -96,12 +96,27 @@ def test_arrival_merges_survive_stops_repeats_and_split_days(spark, monkeypatch)
     assert jan.n_days == 3 and pd.Timestamp(jan.last_loaded_at) == pd.Timestamp(2005, 1, 1)
 
 
-def test_upsert_replaces_by_key(spark):
+def test_upsert_replaces_by_key_and_survives_stops(spark, monkeypatch):
     path = tempfile.mkdtemp(prefix="exposcape-table-") + "/t"
-    a = spark.createDataFrame([("x", 1, 1.0, 2000), ("x", 2, 2.0, 2000), ("y", 1, 3.0, 2001)], "k string, m int, v double, year int")
-    upsert(a, path, ["k", "m"], ["year"])
-    b = spark.createDataFrame([("x", 2, 20.0, 2000), ("x", 3, 30.0, 2000)], "k string, m int, v double, year int")
-    upsert(b, path, ["k", "m"], ["year"])
-    upsert(b, path, ["k", "m"], ["year"])
-    got = sorted((r.k, r.m, r.v) for r in spark.read.parquet(path).collect())
-    assert got == [("x", 1, 1.0), ("x", 2, 20.0), ("x", 3, 30.0), ("y", 1, 3.0)]
+    schema = "k string, m int, v double, year int"
+    read = lambda: sorted((r.k, r.m, r.v) for r in read_current(spark, path).collect())
+    first = [("x", 1, 1.0), ("x", 2, 2.0), ("y", 1, 3.0)]
+    upsert(spark.createDataFrame([(*row, 2000 + (row[0] == "y")) for row in first], schema), path, ["k", "m"], ["year"], version=0)
+    assert read() == first
+    b = spark.createDataFrame([("x", 2, 20.0, 2000), ("x", 3, 30.0, 2000), ("z", 1, 5.0, 2002)], schema)
+
+    write = DataFrameWriter.parquet
+
+    def stopping(self, target, **options):
+        if "/current/" in target:
+            raise InterruptedError(target)
+        write(self, target, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    with pytest.raises(InterruptedError):
+        upsert(b, path, ["k", "m"], ["year"], version=1)
+    assert read() == first
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    for _ in range(2):
+        upsert(b, path, ["k", "m"], ["year"], version=1)
+        assert read() == [("x", 1, 1.0), ("x", 2, 20.0), ("x", 3, 30.0), ("y", 1, 3.0), ("z", 1, 5.0)]
