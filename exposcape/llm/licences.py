@@ -163,7 +163,8 @@ class LicenceRules:
             here: dict[str, int] = {}
             for licence, rule in self.rules.get(first, ()):
                 last, matched = number, 1
-                for later, identifier in known[at + 1 :]:
+                for i in range(at + 1, len(known)):
+                    later, identifier = known[i]
                     if matched == len(rule) or later - last > MAX_GAP + 1:
                         break
                     if identifier == rule[matched]:

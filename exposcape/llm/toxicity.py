@@ -6,8 +6,8 @@ insults and the words that labelled toxic texts use far more than others do. Tre
 the isotonic calibration learn from separate parts of a bounded sample of labelled texts.
 
 Defined cases: a null or empty text has all features zero and gets the score of such a
-text; labels without a document, or null, are not learned from; without both labels among
-them every score is the share of toxic ones; an empty table gives an empty result;
+text; labels without a document, or null, are not learned from; with fewer than two texts of
+either label every score is the share of toxic ones; an empty table gives an empty result;
 repeated rows are scored alike.
 """
 
@@ -22,7 +22,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposcape.llm.common import by_batch, written
@@ -117,12 +117,22 @@ def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
     return frozenset(r.word for r in chosen.orderBy(F.desc("bad"), "word").limit(MAX_LEXICON).collect())
 
 
+def with_parts(sample: DataFrame) -> DataFrame:
+    """Add ``part``, 0 to 9 by a hash of the id: words are chosen from parts 0-4, trees grown from 5-7, scores calibrated on 8-9.
+
+    The first text of each label goes to the trees and the second to the calibration, so that both always know both labels.
+    """
+    by_hash = F.xxhash64("doc_id", F.lit("part"))
+    turn = F.row_number().over(Window.partitionBy("toxic").orderBy(by_hash, "doc_id"))
+    return sample.withColumn("part", F.when(turn == 1, 5).when(turn == 2, 8).otherwise(F.pmod(by_hash, F.lit(10))))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, score)`` of every document, learned from ``labels(doc_id, toxic)`` with toxic 0 or 1."""
     order = F.xxhash64("doc_id", F.lit("toxicity"))
     sample = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max("toxic").cast("int").alias("toxic")).orderBy(order, "doc_id").limit(SAMPLE)
-    sample = written(sample.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(10))), "toxicity-sample")
+    sample = written(with_parts(sample), "toxicity-sample")
     for_words = _texts(docs).join(sample.where("part < 5"), "doc_id")
     shared = docs.sparkSession.sparkContext.broadcast(learn_lexicon(for_words))
 

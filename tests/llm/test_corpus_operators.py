@@ -131,6 +131,13 @@ def test_toxic_texts_score_higher_when_held_out(spark, empty):
     assert {r.score for r in toxicity.score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_two_texts_of_a_label_reach_trees_and_calibration(spark):
+    for start in range(0, 50, 5):
+        sample = spark.createDataFrame([(start + i, int(i < 2)) for i in range(5)], "doc_id long, toxic int")
+        parts = {(r.toxic, r.part // 8) for r in toxicity.with_parts(sample).where("part >= 5").collect()}
+        assert parts == {(0, 0), (0, 1), (1, 0), (1, 1)}
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rules = {"com/": "allow", "shop.com/en/": "block"}
     cases = {
