@@ -29,7 +29,9 @@ from exposcape.llm.common import by_batch
 from exposcape.llm.words import TEXTS_AT_ONCE, PerWorker, PieceIds, tokenizer_json
 
 NO_MERGE = np.iinfo(np.int64).max
-BEYOND_LATIN = "\u0250"
+BEYOND_LATIN = re.compile("[\u0250-\U0010ffff]")
+#: Stands between the ids of two pieces; ids are far smaller, so no four of their bytes in a row look like it.
+PIECE_END = b"\xff" * 4
 #: Words merged at once.
 WORDS_AT_ONCE = 50_000
 
@@ -106,13 +108,13 @@ class Vocabulary:
         self.merges = Merges([(vocab[a], vocab[b]) for a, b in model["merges"]], [vocab[a + b] for a, b in model["merges"]])
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the vocabulary
         letters = [chr(b) for b in shown] + [chr(256 + i) for i in range(256 - len(shown))]
-        letters = dict(zip(shown + [b for b in range(256) if b not in shown], letters, strict=True))
+        self.letters = letters = dict(zip(shown + [b for b in range(256) if b not in shown], letters, strict=True))
         self.inner = np.array([vocab[letters[b]] for b in range(256)])
         self.last = np.array([vocab[letters[b] + self.end] for b in range(256)])
         self.tokens = {i: t for t, i in (vocab | self.special).items()}
         rules = Tokenizer.from_str(content)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "| ")
         self.parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.pieces = PieceIds()
         self.known: dict[str, bytes] = {}  # words, which many pieces share
@@ -140,22 +142,35 @@ class Vocabulary:
                     found[row] = flat[a:b]
         return found
 
-    def cut(self, piece: str) -> list[str]:
-        """The words of a normalised piece; only the library knows which letters beyond Latin it counts as such."""
-        return self.words.findall(piece) if max(piece) < BEYOND_LATIN else [piece[a:b] for _, (a, b) in self.split(piece)]
+    def cut(self, pieces: list[str]) -> tuple[list[str], list[str]]:
+        """The pieces, reordered, and the words of all of them, with a blank between two pieces' words."""
+        text, beyond = " ".join(pieces).lower(), []
+        if BEYOND_LATIN.search(text):  # only the library knows how such letters are normalised and which count as letters
+            beyond = [p for p in pieces if BEYOND_LATIN.search(p.lower())]
+            pieces = list(set(pieces).difference(beyond))
+            text = " ".join(pieces).lower()
+        words = self.words.findall(text)
+        for piece in self.normalize(" ".join(beyond)).split(" ") if beyond else ():
+            words += [" ", *(piece[a:b] for _, (a, b) in self.split(piece))]
+        return [*pieces, *beyond], words if pieces else words[1:]
 
     def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
         """The ids of texts without white space, found together."""
-        special = {p: self.parts.split(p) for p in pieces if self.parts and self.parts.search(p)}
-        plain = list({part for p in pieces for part in special.get(p, (p,)) if part and part not in self.special})
-        cut = [self.cut(piece) for piece in self.normalize(" ".join(plain)).split(" ")] if plain else []
+        special = {}
+        if self.parts and self.parts.search(" ".join(pieces)):
+            special = {p: self.parts.split(p) for p in pieces if self.parts.search(p)}
+            pieces = list({part for p in pieces for part in special.get(p, (p,)) if part and part not in self.special})
+        pieces, words = self.cut(pieces) if pieces else ([], [])
         if len(self.known) >= self.pieces.kept:
             self.known.clear()
-        if words := list({word for piece in cut for word in piece}.difference(self.known)):
-            self.known.update(zip(words, self.encode_words(words), strict=True))
-        found = {piece: b"".join([self.known[w] for w in parts]) for piece, parts in zip(plain, cut, strict=True)}
+        if new := list(set(words).difference(self.known, " ")):
+            self.known.update(zip(new, self.encode_words(new), strict=True))
+        self.known[" "] = PIECE_END
+        found = dict(zip(pieces, b"".join(map(self.known.__getitem__, words)).split(PIECE_END), strict=bool(pieces)))
         ids_of = {t: np.array([i], dtype="<u4").tobytes() for t, i in self.special.items()} | {"": b""}
-        return found | {"": b""} | {p: b"".join(ids_of[x] if x in ids_of else found[x] for x in parts) for p, parts in special.items()}
+        for piece, parts in special.items():
+            found[piece] = b"".join([ids_of[x] if x in ids_of else found[x] for x in parts])
+        return found | {"": b""}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each whole text as little-endian unsigned 32-bit integers; new pieces are encoded together."""

@@ -14,6 +14,7 @@ first; repeated rows are stored each; an empty table gives an empty stream.
 from __future__ import annotations
 
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -76,21 +77,19 @@ def unpack(record: dict[str, bytes], first: int, count: int) -> np.ndarray:
 
 
 class LibraryVocabulary(Vocabulary):
-    """Has the tokenizers library encode all new words in one call; a word ends with the token that holds its suffix."""
+    """Has the merge rules of the tokenizers library encode each new word."""
 
     def __init__(self, content: str):
         super().__init__(content)
-        self.library = Tokenizer.from_str(content)
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.closing = np.zeros(max(self.tokens) + 1, dtype=bool)
-        self.closing[[i for i, token in self.tokens.items() if token.endswith(self.end)]] = True
+        self.model = Tokenizer.from_str(content).model
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        ids = np.array(self.library.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
-        stops = 4 * (np.flatnonzero(self.closing[ids]) + 1)
-        flat = ids.tobytes()
-        return [flat[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True)]
+        # Printable ASCII characters stand for themselves in the vocabulary.
+        spelt = [word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters) for word in words]
+        ids = [[token.id for token in self.model.tokenize(word)] for word in spelt]
+        stops = (4 * np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))).tolist()
+        flat = np.fromiter(chain.from_iterable(ids), dtype="<u4").tobytes()
+        return [flat[a:b] for a, b in zip([0, *stops[:-1]], stops, strict=True)]
 
 
 RECORD = (f"shard int, shard_start long, n_ids long, doc_ids array<long>, lengths array<long>, "

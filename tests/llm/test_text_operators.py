@@ -50,7 +50,8 @@ def library() -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def test_encoding_equals_the_library(library):
+@pytest.mark.parametrize("kind", [bpe.Vocabulary, token_files.LibraryVocabulary])
+def test_encoding_equals_the_library(library, kind):
     texts = ["", "  ", "Hello  World's", "a<|endoftext|>b <|endoftext|>", "É é İ ß", "ΑΣ ΣΑΣ", "don't can'T 12", "ǅ 日本語 😀", "a\x1cb c",
              "x" * 3000, "ab" * 700, "--'s <|start", "́a​ é"]
     vocabulary = bpe.Vocabulary(tokenizer_json())
