@@ -99,8 +99,6 @@ LIST_MARK = re.compile(r"^\W*(?:\d{1,2}|[A-Za-z])\)\s+(?=\w)")
 NOT_PLAIN = re.compile(r"[\W_]+")
 #: Unknown sentences allowed between two sentences of a notice, such as list marks and copyright lines.
 MAX_GAP = 3
-#: Lines that one sentence of a notice may run over.
-MAX_LINES = 40
 
 
 def normalised(sentence: str) -> str:
@@ -136,13 +134,13 @@ class LicenceRules:
         self.naming = {first: (pattern, self.sentences[sentence]) for words, pattern, sentence in NAMING if sentence in self.sentences for first in words}
         self.longest |= dict.fromkeys(self.naming, MAX_NAMING)
 
-    def known(self, lines: list[str]) -> int | None:
-        """The longest known sentence that the first of these lines, or several from the first on, make up."""
-        first = lines[0].partition(" ")[0]
+    def known(self, lines: list[str], begin: int) -> int | None:
+        """The longest known sentence that line ``begin``, or several lines from there on, make up; no line is empty."""
+        first = lines[begin].partition(" ")[0]
         found, joined, longest = None, "", self.longest.get(first, 0)
         pattern, named = self.naming.get(first, (None, None))
-        for line in lines if longest else ():
-            joined = f"{joined} {line}".strip()
+        for at in range(begin, len(lines) if longest else begin):
+            joined = f"{joined} {lines[at]}".strip()
             if len(joined) > longest:
                 break
             found = named if pattern and pattern.fullmatch(joined) else self.sentences.get(joined, found)
@@ -152,8 +150,8 @@ class LicenceRules:
         """``(sentence number, identifier)`` of the known sentences of a whole text."""
         found = []
         for number, sentence in enumerate(SENTENCE_END.split(text)):
-            lines = [normalised(LIST_MARK.sub("", line)) for line in sentence.split("\n")]
-            found += [(number, known) for i in range(len(lines)) if (known := self.known(lines[i:i + MAX_LINES])) is not None]
+            lines = [line for line in (normalised(LIST_MARK.sub("", line)) for line in sentence.split("\n")) if line]
+            found += [(number, known) for i in range(len(lines)) if (known := self.known(lines, i)) is not None]
         return found
 
     def licences(self, text: str) -> dict[str, tuple[int, int]]:

@@ -125,6 +125,11 @@ def test_licences_need_their_sentences_in_order(spark, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_licences_are_found_with_one_word_on_each_line():
+    notice = max((text for name, text in licences.NOTICES if name == "BSD-2-Clause"), key=len)
+    assert set(licences.LicenceRules().licences(notice.replace(" ", "\n"))) == {"BSD-2-Clause"}
+
+
 def test_licences_are_found_in_wrapped_notices():
     rules = licences.LicenceRules()
     for licence in ("MIT", "BSD-2-Clause", "GPL-2.0-or-later", "GPL-3.0-or-later"):
