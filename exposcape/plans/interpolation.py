@@ -113,7 +113,10 @@ def bagged_search(spark: SparkSession, base_dir: str, result: str, settings: Dat
 
 def search_bags(spark: SparkSession, monthly: DataFrame, settings: DataFrame, places: DataFrame, result: str = "estimates",
                 seed: int = sampling.DEFAULT_SEED, nearest_sites: int | None = None) -> DataFrame:
-    """Search bags drawn from a given monthly series around the places."""
+    """Search bags drawn from a given monthly series around the places, which have ``months`` or one row per month (``month_idx``)."""
+    if "months" not in places.columns:
+        place = [c for c in places.columns if c not in ("month_idx", "t", "bags")]
+        places = places.groupBy(*place).agg(F.collect_list("month_idx").alias("months")).join(settings.select("pollutant", "bags"), "pollutant")
     monthly = monthly.join(settings.select("pollutant"), "pollutant", "left_semi")
     positioned = knn.stored(positioned_observations(monthly, seed), "positioned")
     drawn = drawn_observations(bag_draws(spark, positioned, settings, seed))
