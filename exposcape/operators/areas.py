@@ -347,6 +347,10 @@ def search_places(places: DataFrame, observations: DataFrame, group_cols: list[s
     held = [c for c in observations.columns if c not in (*group_cols, "longitude", "latitude")]
     series = stored(observations.where(F.size("draws") > 0).withColumnsRenamed({"longitude": "e_lon", "latitude": "e_lat"}).groupBy(*group_cols, *site).agg(
         F.collect_list(F.struct(*held)).alias("series")), "site-series")
+    # Observations hold many draws under cross-validation, and each is sent to several blocks: as numbers of no more bytes than needed.
+    top = series.agg(F.max(F.array_max(F.transform("series", lambda o: F.array_max(o["draws"]))))).first()[0] or 0
+    slot = "tinyint" if top < 2**7 else "smallint" if top < 2**15 else "int"
+    series = series.withColumn("series", F.transform("series", lambda o: o.withField("draws", o["draws"].cast(f"array<{slot}>"))))
     sites = series.select(*group_cols, *site)
     todo = stored(places, "places")
     own = [c for c in todo.columns if c not in ("months", "folds")]
@@ -357,8 +361,8 @@ def search_places(places: DataFrame, observations: DataFrame, group_cols: list[s
     spacing = math.sqrt(area_per_row(sites.groupBy(*group_cols), F.lit(1), *site))
     per_month = area_per_row(todo.groupBy(*group_cols), F.size("months"), "longitude", "latitude")
     side = min(4 * spacing, max(math.sqrt(per_month * QUERIES_PER_AREA / 2), spacing / 4))
-    areas = (todo.agg(F.sum(F.size("months"))).first()[0] or 0) / QUERIES_PER_AREA
-    across = max(1, min(AREAS_ACROSS[result], math.isqrt(int(areas / BLOCKS))))
+    areas = todo.select(*group_cols, *MODEL, F.floor(F.col("longitude") / side), F.floor(F.col("latitude") / side)).distinct().count()
+    across = max(1, min(AREAS_ACROSS[result], math.isqrt(areas // BLOCKS)))
     area_sites, block_sites = (math.ceil(math.pi * (width / spacing / math.sqrt(2) + MARGIN) ** 2) for width in (side, side * across))
     keys = [*group_cols, *MODEL, *block, "_part"]
     done = []
@@ -370,7 +374,7 @@ def search_places(places: DataFrame, observations: DataFrame, group_cols: list[s
         centres = blocks.select(*group_cols, *block).distinct().withColumns({"q_lon": (F.col("_bx") + 0.5) * width, "q_lat": (F.col("_by") + 0.5) * width})
         near = knn_planar(centres, sites, group_cols=group_cols, query_cols=block, k=block_sites, tie_cols=site).select(*group_cols, *block, *site)
         parts = blocks.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
-        around = parts.join(near, [*group_cols, *block]).join(series.hint("merge"), [*group_cols, *site])
+        near = parts.join(near, [*group_cols, *block])
         # As many tasks as blocks allow: adaptive execution would join them, as their places take few bytes.
         tasks = max(1, min(blocks.agg(F.sum("_parts")).first()[0] or 1, MAX_TASKS))
 
@@ -379,8 +383,11 @@ def search_places(places: DataFrame, observations: DataFrame, group_cols: list[s
             dealt = rows.withColumns(in_block | cells).join(blocks, [*group_cols, *MODEL, *block]).withColumn(
                 "_part", F.pmod(F.xxhash64(*own), F.col("_parts")).cast("int"))
             arrow = to_arrow_schema(StructType.fromDDL(returned))
-            searcher = block_searcher(len(group_cols), area_sites, block_sites, side, width, ties or ["pos"], own, arrow, what, nearest_sites)
-            dealt, sent = (side_rows.repartition(tasks, *keys) for side_rows in (dealt, around))
+            # Distances need neither the observed values nor the order of ties.
+            known = series if what else series.withColumn("series", F.transform("series", lambda o: F.struct(o["month_idx"].alias("month_idx"), o["draws"].alias("draws"))))
+            around = near.join(known.hint("merge"), [*group_cols, *site])
+            searcher = block_searcher(len(group_cols), area_sites, block_sites, side, width, (ties or ["pos"]) if what else [], own, arrow, what, nearest_sites)
+            dealt, sent = (table.repartition(tasks, *keys) for table in (dealt, around))
             return dealt.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(searcher, returned)
 
         judged = stored(search(todo, judged_schema, None), "judged-places")

@@ -14,7 +14,7 @@ PLACES = "g string, name string, longitude double, latitude double, months array
 OBSERVED = "g string, longitude double, latitude double, month_idx int, pos long, max_value double, mean_value double, draws array<int>"
 
 
-@pytest.mark.parametrize("time_scale,per_area,blocks", [(0.01, 30_000, 100), (1.2, 40, 100), (1.2, 8, 2)])
+@pytest.mark.parametrize("time_scale,per_area,blocks", [(0.01, 30_000, 100), (1.2, 40, 100), (1.2, 8, 1)])
 def test_neighbors_equal_a_search_of_every_draw(spark, monkeypatch, time_scale, per_area, blocks):
     """A whole-number grid gives many ties; few sites report in the first months, so areas must widen."""
     monkeypatch.setattr(areas, "QUERIES_PER_AREA", per_area)
