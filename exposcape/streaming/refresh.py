@@ -35,11 +35,23 @@ DAILY_COLS = [*DAY_KEY, "mean_value", "max_value", "n_readings"]
 PARTIAL_COLS = ["sum_mean", "n", "max_value", "last_loaded_at"]
 
 
+def days_of_months(parts: DataFrame, months: DataFrame) -> DataFrame:
+    """The site-days of the given site-months, summed over all deliveries.
+
+    ``months`` is a stored table: by its true size Spark sends the few months of a delivery to the days of all
+    earlier ones, which would otherwise be shuffled again for every delivery.
+    """
+    month = month_index(F.col("obs_date")).alias("month_idx")
+    return parts.select(*DAY_KEY, "year", month, *PARTIAL_COLS).join(months, [*MONTH_KEY, "year"], "left_semi").groupBy(*DAY_KEY, "month_idx").agg(
+        F.sum("sum_mean").alias("sum_mean"), F.sum("n").alias("n"), F.max("max_value").alias("max_value"),
+        F.max("last_loaded_at").alias("last_loaded_at"))
+
+
 def merge_part(readings: DataFrame, table_path: str, part: str) -> None:
     """Merge one delivery of readings into the monthly table at ``table_path``; merging it again changes nothing.
 
-    ``daily`` keeps the partial sums of every site-day per delivery, ``monthly`` the
-    site-months that each delivery touched, computed over all deliveries so far. A delivery writes
+    ``daily`` keeps the partial sums of every site-day per delivery, ``touched`` names the site-months of each
+    delivery, and ``monthly`` has their values, computed over all deliveries so far. A delivery writes
     only folders of its own, so a merge that was stopped at any point is simply run again.
     """
     spark = readings.sparkSession
@@ -50,12 +62,11 @@ def merge_part(readings: DataFrame, table_path: str, part: str) -> None:
     partial.withColumn("year", F.year("obs_date")).repartition("pollutant", "year").write.mode("overwrite").partitionBy(
         "pollutant", "year").parquet(own)
     schema = "pollutant string, year int, longitude double, latitude double, obs_date date, sum_mean double, n long, max_value double, last_loaded_at timestamp"
-    month = month_index(F.col("obs_date")).alias("month_idx")
-    touched = spark.read.schema(schema).parquet(own).select(*SITE, "year", month).distinct()
-    parts = spark.read.schema(f"part string, {schema}").parquet(f"{table_path}/daily").select(*DAY_KEY, "year", month, *PARTIAL_COLS)
-    days = parts.join(touched, [*MONTH_KEY, "year"], "left_semi").groupBy(*DAY_KEY, "month_idx").agg(
-        F.sum("sum_mean").alias("sum_mean"), F.sum("n").alias("n"), F.max("max_value").alias("max_value"),
-        F.max("last_loaded_at").alias("last_loaded_at"))
+    months_of_part = f"{table_path}/touched/part={part}"
+    spark.read.schema(schema).parquet(own).select(*SITE, "year", month_index(F.col("obs_date")).alias("month_idx")).distinct().write.mode(
+        "overwrite").parquet(months_of_part)
+    days = days_of_months(spark.read.schema(f"part string, {schema}").parquet(f"{table_path}/daily"),
+                          spark.read.schema("pollutant string, longitude double, latitude double, year int, month_idx int").parquet(months_of_part))
     months = days.groupBy(*MONTH_KEY).agg(
         F.max("max_value").alias("max_value"), F.avg(F.col("sum_mean") / F.col("n")).alias("mean_value"),
         F.count(F.lit(1)).cast("int").alias("n_days"), F.max("last_loaded_at").alias("last_loaded_at"),

@@ -96,6 +96,35 @@ def test_arrival_merges_survive_stops_repeats_and_split_days(spark, monkeypatch)
     assert jan.n_days == 3 and pd.Timestamp(jan.last_loaded_at) == pd.Timestamp(2005, 1, 1)
 
 
+def test_a_delivery_does_not_shuffle_the_days_of_earlier_ones(spark, monkeypatch):
+    """Its few site-months are sent to the stored days, even where the delivery itself is too large for that."""
+    work = tempfile.mkdtemp(prefix="exposcape-merge-")
+    number = F.col("id")
+    # Made-up readings: ten a day at one site.
+    day = F.date_add(F.lit("2000-01-01").cast("date"), (number % 700).cast("int")).cast("string")
+    made = spark.range(7000).select(
+        F.lit("f").alias("file_name"), F.lit("44201").alias("parameter_code"), F.lit(30.0).alias("latitude"), F.lit(-90.0).alias("longitude"),
+        day.alias("date_local"), F.rand(1).alias("mean_value"), F.rand(2).alias("max_value"), F.lit(1).alias("poc"),
+        F.timestamp_seconds(number + 10**9).alias("loaded_at"))
+    joins = []
+    write = DataFrameWriter.parquet
+
+    def noting(self, path, **options):
+        if "/monthly/" in path:
+            joins.append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        refresh.merge_arrivals(made, work)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in joins[0] and "SortMergeJoin" not in joins[0]
+    assert refresh.read_merged_monthly(spark, work).count() == 23
+
+
 def test_upsert_replaces_by_key_and_survives_stops(spark, monkeypatch):
     path = tempfile.mkdtemp(prefix="exposcape-table-") + "/t"
     schema = "k string, m int, v double, year int"
