@@ -183,7 +183,9 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
         if held:
             yield rows(held)
 
-    counts = by_batch(docs, work, "lang string, n_words int, phrase string, n long").groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
+    # One task per core: every task passes on most frequent phrases, and both they and the parts of the input grow with the text.
+    shares = docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    counts = by_batch(shares, work, "lang string, n_words int, phrase string, n long").groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
     return counts.where((F.col("n") >= min_count) | (F.col("n_words") == 0))
 
 

@@ -61,6 +61,22 @@ def test_colliding_fingerprints_do_not_merge_phrases():
     assert collocations.count_by_text(data, starts, ends, prints & np.uint64(1)) == Counter(data.split())
 
 
+def test_phrases_are_passed_on_once_per_core(spark, monkeypatch):
+    """However many parts the texts come in, each core adds up its share before its phrases are shuffled."""
+    parts, by_batch = [], collocations.by_batch
+
+    def noting(df, work, schema):
+        if "phrase" in schema:
+            parts.append(df.rdd.getNumPartitions())
+        return by_batch(df, work, schema)
+
+    monkeypatch.setattr(collocations, "by_batch", noting)
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.createDataFrame([("en", "new york " * 20)] * 50, "lang string, text string").repartition(3 * cores)
+    found = collocations.phrase_counts(docs, max_words=2, min_count=100, table_bits=16).where("phrase = 'new york'").collect()
+    assert parts == [cores] and found[0].n == 1000
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     counts = [("en", 0, "", 9 * 10**14), ("en", 1, "a", 3 * 10**13), ("en", 1, "b", 2 * 10**13), ("en", 2, "a b", 10**13 + 7)]
     made = spark.createDataFrame(counts, "lang string, n_words int, phrase string, n long")
