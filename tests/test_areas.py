@@ -14,8 +14,9 @@ PLACES = "g string, name string, longitude double, latitude double, months array
 OBSERVED = "g string, longitude double, latitude double, month_idx int, pos long, max_value double, mean_value double, draws array<int>"
 
 
+@pytest.mark.parametrize("at_once", [False, True])
 @pytest.mark.parametrize("time_scale,per_area,blocks", [(0.01, 30_000, 100), (1.2, 40, 100), (1.2, 8, 1)])
-def test_neighbors_equal_a_search_of_every_draw(spark, monkeypatch, time_scale, per_area, blocks):
+def test_neighbors_equal_a_search_of_every_draw(spark, monkeypatch, at_once, time_scale, per_area, blocks):
     """A whole-number grid gives many ties; few sites report in the first months, so areas must widen."""
     monkeypatch.setattr(areas, "QUERIES_PER_AREA", per_area)
     monkeypatch.setattr(areas, "BLOCKS", blocks)
@@ -26,7 +27,7 @@ def test_neighbors_equal_a_search_of_every_draw(spark, monkeypatch, time_scale,
         for month in range(1 if i % 40 == 0 else 30, 36, 2):
             observed.append(("p", lon, lat, month, len(observed), 1.0 + i, 2.0 + month, [int(s) for s in np.repeat(range(4), rng.integers(0, 3, 4))]))
     places = [("p", f"b{i}", float(rng.integers(-3, 26)), float(rng.integers(-3, 26)), [1, 20, 33], [0, 1, i % 2], time_scale, 3, 2.0, 2) for i in range(25)]
-    found = areas.search_places(spark.createDataFrame(places, PLACES), spark.createDataFrame(observed, OBSERVED), ["g"], "neighbors")
+    found = areas.search_places(spark.createDataFrame(places, PLACES), spark.createDataFrame(observed, OBSERVED), ["g"], "neighbors", at_once=at_once)
     got = sorted((r["name"], r["month_idx"], r["bag"], r["rank"], r["pos"]) for r in found.collect())
     want = []
     for _, name, lon, lat, months, folds, c, k, _, bags in places:
